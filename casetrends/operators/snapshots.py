@@ -34,13 +34,18 @@ def latest_snapshot(df: DataFrame, order_col: str = SNAPSHOT_COL) -> DataFrame:
     return df.where(F.col(order_col) == F.lit(newest))
 
 
+def newest_case_snapshot(cases: DataFrame, source_col: str = "source_file"):
+    """The greatest snapshot date among the source file names of a case table, or None."""
+    return newest_value(cases.select(snapshot_date_from_source(source_col).alias("d")), "d")
+
+
 def latest_case_snapshot(cases: DataFrame, source_col: str = "source_file") -> DataFrame:
     """Rows of the newest snapshot of a case table keyed by its source file names.
 
     The newest date is found on the one source-file column; the rows are then
     selected by their file name prefix, a predicate the Parquet reader can use.
     """
-    newest = newest_value(cases.select(snapshot_date_from_source(source_col).alias("d")), "d")
+    newest = newest_case_snapshot(cases, source_col)
     if newest is None:
         return cases.where(F.lit(False))
     prefix = newest.strftime("%y%m%d")

@@ -150,3 +150,22 @@ def read_line_files(spark: SparkSession, root: str, glob: str = "*/*.csv") -> Da
         )
         .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
     )
+
+
+def read_written_files(spark: SparkSession, root: str, status: DataFrame) -> DataFrame:
+    """Runs the writing plan ``status`` and reads back exactly the files it wrote.
+
+    Returns ``file, line_no, line`` with ``file`` relative to ``root``. The list
+    of written names holds one entry per file, never per line.
+    """
+    names = sorted(r[0] for r in status.select("file").collect())
+    schema = "file string, line_no bigint, line string"
+    if not names:
+        return spark.createDataFrame([], schema)
+    base = root.rstrip("/")
+    text = spark.read.text([f"{base}/{n}" for n in names], wholetext=True)
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+    return (
+        text.select(rel.alias("file"), F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"))
+        .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    )
