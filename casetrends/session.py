@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of the job ``name``, under the shared root."""
     return f"{checkpoint_root(spark)}/casetrends/{name}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def sql_conf(spark: SparkSession, settings: dict[str, str]):
+    """Applies SQL settings for the actions run inside the block, then restores them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Binding case files yields one expression per declared column under several
+# aliases; inferring constraints over such a plan grows without bound once a join
+# sits above it, so jobs that join bound lines turn the inference off.
+WIDE_PLAN_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}

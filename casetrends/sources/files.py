@@ -17,6 +17,7 @@ repeated run replaces the file whole.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pandas as pd
@@ -38,6 +39,15 @@ def filesystem_for(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
+def _without_scheme(uri: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", uri).rstrip("/")
+
+
+def relative_path(path_col: str, root: str):
+    """The part of a listed file's path after ``root``, scheme and host ignored."""
+    return F.regexp_replace(F.col(path_col), "^.*?" + re.escape(_without_scheme(root)) + "/", "")
+
+
 def path_exists(uri: str) -> bool:
     import pyarrow.fs as pafs
 
@@ -59,8 +69,9 @@ def list_dirs(uri: str) -> list[str]:
 def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
     """``path, line_no, line`` for every line of every matching file under ``path``.
 
-    ``line`` is the line's text decoded from Latin-1, without its newline; a
-    carriage return before the newline is kept for the parser to drop.
+    ``path`` is relative to ``path``; ``line`` is the line's text decoded from
+    Latin-1, without its newline; a carriage return before the newline is kept
+    for the parser to drop.
     """
     files = (
         spark.read.format("binaryFile")
@@ -68,7 +79,7 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", recur
         .option("recursiveFileLookup", str(recursive).lower())
         .load(path)
     )
-    return file_lines(files)
+    return file_lines(files.select(relative_path("path", path).alias("path"), "content"))
 
 
 def file_lines(files: DataFrame, path_col: str = "path") -> DataFrame:

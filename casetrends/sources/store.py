@@ -1,19 +1,22 @@
-"""The stored case table: Parquet partitioned by snapshot date and state.
+"""The stored case table: Parquet partitioned by snapshot date, state and load.
 
 Layout under a store root::
 
-    <root>/cases/snapshot_date=2021-02-07/ENTIDAD_UM=9/part-*.parquet
-    <root>/cases/_common_metadata            schema sidecar (all but partition columns)
-    <root>/files/snapshot_date=2021-02-07/   ledger: one row per landed file, refused or not
-    <root>/refused/snapshot_date=2021-02-07/ the problems of each refused file
+    <root>/cases/snapshot_date=2021-02-07/ENTIDAD_UM=9/load=l<id>/part-*.parquet
+    <root>/cases/_common_metadata                      schema sidecar (data columns)
+    <root>/files/snapshot_date=2021-02-07/load=l<id>/  ledger: one row per landed file
+    <root>/refused/snapshot_date=2021-02-07/load=l<id>/ problems of each refused file
 
-A snapshot is one dated release; it may land as many batch files, each a valid
-extract of its own. Ingest writes a snapshot's rows with dynamic partition
-overwrite, so a rerun replaces exactly the partitions it rewrites, and only
-then records the snapshot's files in the ledger. The ledger is the commit
-record: readers take only snapshots it lists, a snapshot whose data write did
-not complete is rewritten in full by the next run, and a snapshot whose files
-are all in the ledger is left untouched.
+A snapshot is one dated release; it may land as several batch files, each a
+valid extract of its own, and they may arrive in different runs or micro-batches.
+Each ingest run stores the files not yet in the ledger as one *load* per
+snapshot. The load id is a hash of the snapshot's new file names, so a run that
+is repeated on the same files (a retried job, a replayed micro-batch) writes the
+same partitions again, with dynamic partition overwrite, instead of adding rows.
+
+The ledger is the commit record and is written last: readers take only the loads
+it lists. A load whose data write did not complete is never read and is written
+again in full by the next run; files already in the ledger are left untouched.
 
 Before writing, rows are rebalanced on their partition keys; adaptive execution
 then splits a state that holds a third of the rows into several tasks and packs
@@ -30,9 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrends.functions.names import snapshot_date, snapshot_id
 from casetrends.operators.sizing import broadcast_if_small
-from casetrends.session import checkpoint_root
+from casetrends.session import WIDE_PLAN_SETTINGS, checkpoint_root, sql_conf
 from casetrends.schema import CASE_COLUMNS, CASE_SCHEMA, SNAPSHOT_COL, STATE_COL
 from casetrends.sources.files import filesystem_for, list_dirs
 from casetrends.sources.landed import BoundLines
@@ -109,29 +111,65 @@ def read_schema_sidecar(path: str) -> list[tuple[int, str, str]]:
 
 @dataclass
 class IngestResult:
-    """What one ingest run did: snapshots written, skipped as complete, and refused files."""
+    """What one ingest run did: the loads it wrote, the snapshots it left as they
+    were, and the number of refused files among the new ones."""
 
-    written: list[dt.date]
+    written: list[tuple[dt.date, str]]
     skipped: list[dt.date]
     refused_files: int
 
 
-def committed_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """The ledger of landed files: ``path, refused, snapshot_date``; None before the first ingest."""
-    if not committed_snapshots(spark, root):
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/files")
-
-
-def committed_snapshots(spark: SparkSession, root: str) -> list[dt.date]:
-    """Snapshot dates whose ingest completed, oldest first: those with a ledger folder."""
+LOAD_COL = "load"
+_LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("refused", T.BooleanType()),
+        T.StructField(SNAPSHOT_COL, T.DateType()),
+        T.StructField(LOAD_COL, T.StringType()),
+    ]
+)
+STORED_SCHEMA = T.StructType(
+    [f for f in CASE_SCHEMA.fields if f.name != STATE_COL]
+    + [
+        T.StructField(SNAPSHOT_COL, T.DateType()),
+        T.StructField(STATE_COL, T.LongType()),
+        T.StructField(LOAD_COL, T.StringType()),
+    ]
+)
+
+
+def committed_loads(root: str) -> list[tuple[dt.date, str]]:
+    """``(snapshot_date, load)`` of every load whose ingest completed, oldest first.
+
+    A ledger folder appears only when its write job commits, so listing the
+    folders is enough; no data is read.
+    """
     out = []
-    for d in list_dirs(f"{root}/files"):
-        if d.startswith(f"{SNAPSHOT_COL}="):
-            out.append(dt.date.fromisoformat(d.split("=", 1)[1]))
+    base = f"{root.rstrip('/')}/files"
+    for d in list_dirs(base):
+        if not d.startswith(f"{SNAPSHOT_COL}="):
+            continue
+        day = dt.date.fromisoformat(d.split("=", 1)[1])
+        for ld in list_dirs(f"{base}/{d}"):
+            if ld.startswith(f"{LOAD_COL}="):
+                out.append((day, ld.split("=", 1)[1]))
     return sorted(out)
 
 
+def committed_snapshots(root: str) -> list[dt.date]:
+    """Snapshot dates with at least one committed load, oldest first."""
+    return sorted({d for d, _ in committed_loads(root)})
+
+
+def committed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of committed loads: ``path, refused, snapshot_date, load``."""
+    loads = committed_loads(root)
+    if not loads:
+        return spark.createDataFrame([], _LEDGER_SCHEMA)
+    df = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{root.rstrip('/')}/files")
+    return df.where(F.col(LOAD_COL).isin([ld for _, ld in loads]))
+
+
 def publish_schema(schema: T.StructType, path: str, exclude: Sequence[str] = ()) -> None:
     """Writes ``schema`` without the ``exclude`` columns as ``path/_common_metadata``."""
     import pyarrow.parquet as pq
@@ -144,102 +182,104 @@ def publish_schema(schema: T.StructType, path: str, exclude: Sequence[str] = ())
         pq.write_metadata(to_arrow_schema(kept), out)
 
 
-def ingest_lines(lines: DataFrame, root: str, rewrite: Sequence[dt.date] = ()) -> IngestResult:
+def _write_by(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(path)
+    )
+
+
+def load_ids(files: DataFrame) -> DataFrame:
+    """``snapshot_date, load``: one id per snapshot, a hash of its sorted file names.
+
+    ``files`` holds one row per file, so this aggregate is bounded by the number
+    of files, never by their lines.
+    """
+    names = F.concat_ws("\n", F.array_sort(F.collect_list("path")))
+    return files.groupBy(SNAPSHOT_COL).agg(F.concat(F.lit("l"), F.substring(F.sha2(names, 256), 1, 24)).alias(LOAD_COL))
+
+
+def ingest_lines(lines: DataFrame, root: str) -> IngestResult:
     """Stores the case files among ``lines`` (``path, line_no, line``) under ``root``.
 
     Files are found, bound by header name, checked and typed as in
-    :mod:`casetrends.sources.landed`; each refused file is recorded with the
-    column at fault and its rows are left out. A snapshot is (re)written when it
-    has a file not yet in the ledger or is listed in ``rewrite``; its rows are
-    then all the rows of its valid files among ``lines``, so ``lines`` must hold
-    every file of such a snapshot.
+    :mod:`casetrends.sources.landed`. Files already in the ledger are skipped;
+    the others are stored as one load per snapshot. Each refused file is
+    recorded with the column at fault and none of its rows is stored.
 
     Validation is one pass over the lines that yields one row per file; that
     small table is checkpointed, and the write is a second pass that parses only
-    the lines of accepted files.
+    the lines of new, accepted files.
     """
+    with sql_conf(lines.sparkSession, WIDE_PLAN_SETTINGS):
+        return _ingest_lines(lines, root)
+
+
+def _ingest_lines(lines: DataFrame, root: str) -> IngestResult:
     spark = lines.sparkSession
     root = root.rstrip("/")
     checkpoint_root(spark)
     bound = BoundLines(lines)
     refused = bound.refused_files()
-    files = bound.headers.select("path", "snapshot_date").where(F.col("snapshot_date").isNotNull())
-    files = (
-        files.join(refused.withColumn("refused", F.lit(True)), "path", "left")
-        .select("snapshot_date", "path", F.coalesce("refused", F.lit(False)).alias("refused"))
-        .checkpoint(eager=True)
+    files = bound.headers.select("path", SNAPSHOT_COL).where(F.col(SNAPSHOT_COL).isNotNull())
+    files = files.join(refused.withColumn("refused", F.lit(True)), "path", "left").select(
+        SNAPSHOT_COL, "path", F.coalesce("refused", F.lit(False)).alias("refused")
     )
-    done = committed_snapshots(spark, root)
-    if done:
-        known = spark.read.parquet(f"{root}/files").where(F.col(SNAPSHOT_COL).isin(done)).select(SNAPSHOT_COL, "path")
-        new = files.join(broadcast_if_small(known), [SNAPSHOT_COL, "path"], "left_anti")
-    else:
-        new = files
-    todo = {r[0] for r in new.select(SNAPSHOT_COL).distinct().collect()} | set(rewrite)
+    known = committed_files(spark, root).select(SNAPSHOT_COL, "path")
+    new = files.join(broadcast_if_small(known), [SNAPSHOT_COL, "path"], "left_anti")
+    new = new.join(load_ids(new), SNAPSHOT_COL).checkpoint(eager=True)
+
+    loads = sorted((r[0], r[1]) for r in new.select(SNAPSHOT_COL, LOAD_COL).distinct().collect())
     all_dates = {r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()}
-    skipped = sorted(all_dates - todo)
-    if not todo:
+    skipped = sorted(all_dates - {d for d, _ in loads})
+    if not loads:
         return IngestResult([], skipped, 0)
 
-    pending = sorted(todo)
-    in_pending = F.col(SNAPSHOT_COL).isin(pending)
-    paths = broadcast_if_small(files.where(in_pending & ~F.col("refused")).select("path"))
-    rows = bound.typed(rows=bound.rows.join(paths, "path", "left_semi"))
-    rows = rows.withColumn(SNAPSHOT_COL, snapshot_date(snapshot_id("path"))).select(*CASE_COLUMNS, SNAPSHOT_COL)
-    (
-        rows.hint("rebalance", SNAPSHOT_COL, STATE_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COL, STATE_COL)
-        .parquet(f"{root}/cases")
-    )
-    publish_schema(rows.schema, f"{root}/cases", exclude=(SNAPSHOT_COL, STATE_COL))
+    accepted = broadcast_if_small(new.where(~F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL))
+    rows = bound.typed(rows=bound.rows.join(accepted.select("path"), "path", "left_semi"))
+    rows = rows.join(accepted, "path").select(*CASE_COLUMNS, SNAPSHOT_COL, LOAD_COL)
+    _write_by(rows.hint("rebalance", SNAPSHOT_COL, STATE_COL), f"{root}/cases", (SNAPSHOT_COL, STATE_COL, LOAD_COL))
+    publish_schema(rows.schema, f"{root}/cases", exclude=(SNAPSHOT_COL, STATE_COL, LOAD_COL))
 
-    refused_pending = files.where(in_pending & F.col("refused")).select("path")
-    n_refused = refused_pending.count()
+    refused_new = new.where(F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL)
+    n_refused = refused_new.count()
     if n_refused:
-        bad = BoundLines(lines.join(broadcast_if_small(refused_pending), "path", "left_semi")).problems()
-        (
-            bad.withColumn(SNAPSHOT_COL, snapshot_date(snapshot_id("path")))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SNAPSHOT_COL)
-            .parquet(f"{root}/refused")
-        )
-    # The ledger is written last: its folders commit the snapshots above.
-    (
-        files.where(in_pending)
-        .repartition(SNAPSHOT_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COL)
-        .parquet(f"{root}/files")
-    )
-    return IngestResult(pending, skipped, n_refused)
+        bad_paths = broadcast_if_small(refused_new)
+        bad = BoundLines(lines.join(bad_paths.select("path"), "path", "left_semi")).problems()
+        _write_by(bad.join(bad_paths, "path"), f"{root}/refused", (SNAPSHOT_COL, LOAD_COL))
+    # The ledger is written last: its folders commit the loads above.
+    _write_by(new.select("path", "refused", SNAPSHOT_COL, LOAD_COL).repartition(SNAPSHOT_COL), f"{root}/files", (SNAPSHOT_COL, LOAD_COL))
+    return IngestResult(loads, skipped, n_refused)
 
 
 def read_store(spark: SparkSession, root: str, snapshots: Sequence[dt.date] | None = None, state: int | None = None) -> DataFrame:
     """The committed case rows: the 40 declared columns and ``snapshot_date``.
 
-    Only snapshots recorded in the ledger are read, so a write that did not
-    complete is never seen. ``snapshots`` and ``state`` prune directories.
+    Only loads recorded in the ledger are read, so a write that did not complete
+    is never seen. ``snapshots`` and ``state`` prune directories before any file
+    is opened; the schema is given, so nothing is inferred from the files.
     """
     root = root.rstrip("/")
-    done = committed_snapshots(spark, root)
+    loads = committed_loads(root)
     if snapshots is not None:
-        done = [d for d in done if d in set(snapshots)]
-    if not done:
+        loads = [(d, ld) for d, ld in loads if d in set(snapshots)]
+    if not loads:
         return spark.createDataFrame([], T.StructType(CASE_SCHEMA.fields + [T.StructField(SNAPSHOT_COL, T.DateType())]))
-    df = spark.read.parquet(f"{root}/cases").where(F.col(SNAPSHOT_COL).isin(done))
-    df = df.withColumn(STATE_COL, F.col(STATE_COL).cast("bigint"))
+    df = spark.read.schema(STORED_SCHEMA).parquet(f"{root}/cases")
+    df = df.where(F.col(SNAPSHOT_COL).isin(sorted({d for d, _ in loads})) & F.col(LOAD_COL).isin([ld for _, ld in loads]))
     if state is not None:
         df = df.where(F.col(STATE_COL) == F.lit(state))
     return df.select(*CASE_COLUMNS, SNAPSHOT_COL)
 
 
-def read_refusals(spark: SparkSession, root: str) -> DataFrame | None:
-    """Problems of every refused file, or None when no file was refused."""
-    root = root.rstrip("/")
-    if not list_dirs(f"{root}/refused"):
-        return None
-    return spark.read.parquet(f"{root}/refused")
+def read_refusals(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of every refused file of the committed loads:
+    ``path, line_no, column_name, value, problem, snapshot_date``."""
+    schema = "path string, line_no bigint, column_name string, value string, problem string, snapshot_date date, load string"
+    loads = [ld for _, ld in committed_loads(root)]
+    base = f"{root.rstrip('/')}/refused"
+    if not loads or not list_dirs(base):
+        return spark.createDataFrame([], schema).drop(LOAD_COL)
+    return spark.read.schema(schema).parquet(base).where(F.col(LOAD_COL).isin(loads)).drop(LOAD_COL)
