@@ -34,3 +34,24 @@ def parse_date_field(raw: Column) -> Column:
 def parse_text_field(raw: Column) -> Column:
     """Text kept as is, with an empty field as NULL."""
     return F.nullif(raw, F.lit(""))
+
+
+# The same rules as SQL expressions over a column or expression text ``raw``.
+# Wide bindings (one expression per declared column) are built from these in a
+# single ``selectExpr`` instead of thousands of Column calls.
+
+
+def integer_sql(raw: str) -> str:
+    return f"CASE WHEN trim({raw}) RLIKE '{_INTEGER}' THEN try_cast(trim({raw}) AS BIGINT) END"
+
+
+def integer_ok_sql(raw: str) -> str:
+    return f"(({integer_sql(raw)}) IS NOT NULL)"
+
+
+def date_sql(raw: str) -> str:
+    return f"CASE WHEN {raw} RLIKE '{_ISO_DATE}' THEN try_cast({raw} AS DATE) END"
+
+
+def text_sql(raw: str) -> str:
+    return f"nullif({raw}, '')"

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrends.functions.fields import integer_field_ok, parse_date_field, parse_integer_field, parse_text_field
+from casetrends.functions.fields import date_sql, integer_ok_sql, integer_sql, text_sql
 from casetrends.functions.names import is_case_file, snapshot_date, snapshot_id
 from casetrends.schema import CASE_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS
 
@@ -84,49 +84,51 @@ class BoundLines:
     ``rows`` has ``path, line_no``, one raw string column per declared column
     (NULL when the header lacks it or the line is short), and ``__line_ok``,
     false when an integer field of the line is not an integer.
-    ``headers`` is the per-file table of :func:`headers`.
+    ``headers`` is the per-file table of :func:`headers`. ``shape`` is the
+    widest header and the number of files when the caller already knows them
+    (for a subset of lines already bound once), which saves a job.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, shape: tuple[int, int] | None = None):
         case_lines = case_file_lines(lines)
         self.headers = headers(case_lines)
-        stats = self.headers.agg(F.max("n_fields"), F.count(F.lit(1))).first()
-        self.width = max(int(stats[0] or 0), 1)
-        self.n_files = int(stats[1] or 0)
+        if shape is None:
+            # One small job over the header lines: the widest header and the file count.
+            stats = self.headers.agg(F.max("n_fields"), F.count(F.lit(1))).first()
+            shape = (int(stats[0] or 0), int(stats[1] or 0))
+        self.width = max(shape[0], 1)
+        self.n_files = shape[1]
         self._small = self.n_files * _HEADER_ROW_BYTES <= BROADCAST_LIMIT_BYTES
 
-        layout = self.headers.select(
-            "path",
-            *[F.array_position("names", F.lit(c)).cast("int").alias(_POS[c]) for c in CASE_COLUMNS],
+        # Every wide step is one selectExpr: the plan is the same as with Column
+        # calls, but it is built with a few calls to the JVM instead of thousands.
+        layout = self.headers.selectExpr(
+            "path", *[f"CAST(array_position(names, '{c}') AS INT) AS {_POS[c]}" for c in CASE_COLUMNS]
         )
         schema = ", ".join(f"_c{i} string" for i in range(self.width))
         data = case_lines.where(F.col("line_no") > 1)
         joined = data.join(self._maybe_broadcast(layout), "path")
-        fields = F.from_csv(F.col("text"), schema, {"escape": '"', "mode": "PERMISSIVE"})
+        pos = [_POS[c] for c in CASE_COLUMNS]
         # One-element explodes keep the parse and the field array single steps:
         # filters on the fields stop above them instead of repeating them per column.
-        records = joined.select(
-            "path",
-            "line_no",
-            *[_POS[c] for c in CASE_COLUMNS],
-            F.explode(F.array(fields)).alias("__rec"),
+        records = joined.selectExpr(
+            "path", "line_no", *pos, f"explode(array(from_csv(text, '{schema}', map('escape', '\"', 'mode', 'PERMISSIVE')))) AS __rec"
         )
-        parsed = records.select(
+        fields = ", ".join(f"__rec._c{i}" for i in range(self.width))
+        parsed = records.selectExpr("path", "line_no", *pos, f"explode(array(array({fields}))) AS __fields")
+        bound = parsed.selectExpr(
             "path",
             "line_no",
-            *[_POS[c] for c in CASE_COLUMNS],
-            F.explode(F.array(F.array(*[F.col("__rec")[f"_c{i}"] for i in range(self.width)]))).alias("__fields"),
+            *pos,
+            *[f"CASE WHEN {_POS[c]} > 0 THEN get(__fields, {_POS[c]} - 1) END AS {_RAW[c]}" for c in CASE_COLUMNS],
         )
-        raw = {c: F.when(F.col(_POS[c]) > 0, F.get(F.col("__fields"), F.col(_POS[c]) - 1)) for c in CASE_COLUMNS}
-        ok = F.lit(True)
-        for c in INTEGER_COLUMNS:
-            ok = ok & ((F.col(_POS[c]) == 0) | integer_field_ok(raw[c]))
-        self.rows = parsed.select(
+        ok = " AND ".join(f"({_POS[c]} = 0 OR {integer_ok_sql(_RAW[c])})" for c in INTEGER_COLUMNS)
+        self.rows = bound.selectExpr(
             "path",
             "line_no",
             *[_POS[c] for c in INTEGER_COLUMNS],
-            *[raw[c].alias(_RAW[c]) for c in CASE_COLUMNS],
-            ok.alias("__line_ok"),
+            *[_RAW[c] for c in CASE_COLUMNS],
+            f"{ok} AS __line_ok",
         )
 
     def _maybe_broadcast(self, per_file: DataFrame) -> DataFrame:
@@ -141,18 +143,12 @@ class BoundLines:
             F.lit(None).cast("string").alias("value"),
             F.lit("missing_column").alias("problem"),
         )
-        bad = F.filter(
-            F.array(
-                *[
-                    F.when(
-                        (F.col(_POS[c]) > 0) & ~integer_field_ok(F.col(_RAW[c])),
-                        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(_RAW[c]), F.lit("")).alias("value")),
-                    )
-                    for c in INTEGER_COLUMNS
-                ]
-            ),
-            lambda x: x.isNotNull(),
+        checks = ", ".join(
+            f"CASE WHEN {_POS[c]} > 0 AND NOT {integer_ok_sql(_RAW[c])} "
+            f"THEN named_struct('column_name', '{c}', 'value', coalesce({_RAW[c]}, '')) END"
+            for c in INTEGER_COLUMNS
         )
+        bad = F.expr(f"filter(array({checks}), x -> x IS NOT NULL)")
         not_integer = (
             self.rows.where(~F.col("__line_ok"))
             .select("path", "line_no", F.explode(bad).alias("p"))
@@ -175,15 +171,14 @@ class BoundLines:
         rows = self.valid_rows() if rows is None else rows
         out = []
         for c in columns:
-            r = F.col(_RAW[c])
             if c in TEXT_COLUMNS:
-                v = parse_text_field(r)
+                v = text_sql(_RAW[c])
             elif c in DATE_COLUMNS:
-                v = parse_date_field(r)
+                v = date_sql(_RAW[c])
             else:
-                v = parse_integer_field(r)
-            out.append(v.alias(c))
-        return rows.select("path", "line_no", *out)
+                v = integer_sql(_RAW[c])
+            out.append(f"{v} AS {c}")
+        return rows.selectExpr("path", "line_no", *out)
 
 
 def read_case_lines(lines: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrends.operators.sizing import broadcast_if_small
+from casetrends.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from casetrends.session import WIDE_PLAN_SETTINGS, checkpoint_root, sql_conf
 from casetrends.schema import CASE_COLUMNS, CASE_SCHEMA, SNAPSHOT_COL, STATE_COL
 from casetrends.sources.files import filesystem_for, list_dirs
@@ -227,27 +227,41 @@ def _ingest_lines(lines: DataFrame, root: str) -> IngestResult:
     files = files.join(refused.withColumn("refused", F.lit(True)), "path", "left").select(
         SNAPSHOT_COL, "path", F.coalesce("refused", F.lit(False)).alias("refused")
     )
-    known = committed_files(spark, root).select(SNAPSHOT_COL, "path")
-    new = files.join(broadcast_if_small(known), [SNAPSHOT_COL, "path"], "left_anti")
+    if committed_loads(root):
+        known = committed_files(spark, root).select(SNAPSHOT_COL, "path")
+        new = files.join(broadcast_if_small(known), [SNAPSHOT_COL, "path"], "left_anti")
+    else:
+        new = files
     new = new.join(load_ids(new), SNAPSHOT_COL).checkpoint(eager=True)
 
-    loads = sorted((r[0], r[1]) for r in new.select(SNAPSHOT_COL, LOAD_COL).distinct().collect())
-    all_dates = {r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()}
-    skipped = sorted(all_dates - {d for d, _ in loads})
+    # One small job: per snapshot, its new load and how many new files it accepts and refuses.
+    summary = (
+        new.groupBy(SNAPSHOT_COL, LOAD_COL)
+        .agg(F.sum(F.when(~F.col("refused"), 1).otherwise(0)).alias("ok"), F.sum(F.col("refused").cast("int")).alias("bad"))
+        .collect()
+    )
+    loads = sorted((r[SNAPSHOT_COL], r[LOAD_COL]) for r in summary)
+    n_accepted = sum(int(r["ok"]) for r in summary)
+    n_refused = sum(int(r["bad"]) for r in summary)
     if not loads:
+        skipped = sorted({r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()})
         return IngestResult([], skipped, 0)
+    new_dates = {d for d, _ in loads}
+    skipped = sorted({r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()} - new_dates) if committed_loads(root) else []
 
-    accepted = broadcast_if_small(new.where(~F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL))
-    rows = bound.typed(rows=bound.rows.join(accepted.select("path"), "path", "left_semi"))
-    rows = rows.join(accepted, "path").select(*CASE_COLUMNS, SNAPSHOT_COL, LOAD_COL)
-    _write_by(rows.hint("rebalance", SNAPSHOT_COL, STATE_COL), f"{root}/cases", (SNAPSHOT_COL, STATE_COL, LOAD_COL))
-    publish_schema(rows.schema, f"{root}/cases", exclude=(SNAPSHOT_COL, STATE_COL, LOAD_COL))
+    if n_accepted:
+        accepted = new.where(~F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL)
+        accepted = F.broadcast(accepted) if n_accepted <= BROADCAST_MAX_ROWS else accepted
+        rows = bound.typed(rows=bound.rows.join(accepted.select("path"), "path", "left_semi"))
+        rows = rows.join(accepted, "path").select(*CASE_COLUMNS, SNAPSHOT_COL, LOAD_COL)
+        _write_by(rows.hint("rebalance", SNAPSHOT_COL, STATE_COL), f"{root}/cases", (SNAPSHOT_COL, STATE_COL, LOAD_COL))
+        publish_schema(rows.schema, f"{root}/cases", exclude=(SNAPSHOT_COL, STATE_COL, LOAD_COL))
 
-    refused_new = new.where(F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL)
-    n_refused = refused_new.count()
     if n_refused:
-        bad_paths = broadcast_if_small(refused_new)
-        bad = BoundLines(lines.join(bad_paths.select("path"), "path", "left_semi")).problems()
+        bad_paths = new.where(F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL)
+        bad_paths = F.broadcast(bad_paths) if n_refused <= BROADCAST_MAX_ROWS else bad_paths
+        subset = lines.join(bad_paths.select("path"), "path", "left_semi")
+        bad = BoundLines(subset, shape=(bound.width, n_refused)).problems()
         _write_by(bad.join(bad_paths, "path"), f"{root}/refused", (SNAPSHOT_COL, LOAD_COL))
     # The ledger is written last: its folders commit the loads above.
     _write_by(new.select("path", "refused", SNAPSHOT_COL, LOAD_COL).repartition(SNAPSHOT_COL), f"{root}/files", (SNAPSHOT_COL, LOAD_COL))
