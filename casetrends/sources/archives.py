@@ -17,7 +17,9 @@ root that was read.
 
 from __future__ import annotations
 
+import lzma
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +39,18 @@ ZIP_LINE_SCHEMA = T.StructType(
 )
 
 
+# What reading a damaged member raises: bad CRC or header, corrupt deflate data
+# (zlib), or a method or encryption this reader cannot handle.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, NotImplementedError, RuntimeError, OSError, EOFError, ValueError)
+
+
 def _member_ok(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
     try:
         with zf.open(info) as m:
             while m.read(1 << 20):
                 pass
         return True
-    except (zipfile.BadZipFile, NotImplementedError, RuntimeError, OSError, EOFError, ValueError):
+    except _DAMAGED:
         return False
 
 
@@ -76,7 +83,7 @@ def _unpack(batches):
             with f:
                 try:
                     zf = zipfile.ZipFile(f)
-                except (zipfile.BadZipFile, OSError, ValueError):
+                except _DAMAGED:
                     continue
                 with zf:
                     for info in zf.infolist():
