@@ -96,6 +96,40 @@ def cohort_trends_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     return rolling_mean(cohort_series_by_snapshot(spark, tables_dir), by=(SNAPSHOT_COL, STATE_COL, "cohort"))
 
 
+def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each release revised the counts of the one before it.
+
+    For every state, cohort and admission day present in a snapshot: its count,
+    the count the previous snapshot gave the same day (null when that snapshot
+    had no row for it) and the change. The window runs over the aggregated
+    series, one row per snapshot and day, partitioned by state, cohort and day.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    s = cohort_series_by_snapshot(spark, tables_dir).where(F.col(SNAPSHOT_COL).isNotNull())
+    # One row per release: bounded by the number of publication days, so the
+    # unpartitioned window and the broadcast stay small however large the data.
+    snaps = s.select(SNAPSHOT_COL).distinct()
+    w_snap = Window.orderBy(SNAPSHOT_COL)
+    prev_snap = snaps.select(SNAPSHOT_COL, F.lag(SNAPSHOT_COL).over(w_snap).alias("previous_snapshot"))
+    keyed = s.join(F.broadcast(prev_snap), SNAPSHOT_COL)
+    earlier = s.select(
+        F.col(SNAPSHOT_COL).alias("previous_snapshot"), STATE_COL, "cohort", DATE_COL, F.col("n_cases").alias("previous_n_cases")
+    )
+    out = keyed.join(earlier, ["previous_snapshot", STATE_COL, "cohort", DATE_COL], "left")
+    return out.select(
+        SNAPSHOT_COL,
+        "previous_snapshot",
+        STATE_COL,
+        "cohort",
+        DATE_COL,
+        "n_cases",
+        "previous_n_cases",
+        (F.col("n_cases") - F.coalesce("previous_n_cases", F.lit(0))).alias("revision"),
+    )
+
+
 def cases_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case rows per snapshot and admission day, over all states and classifications."""
     cases = with_snapshot_date(table(spark, tables_dir, "case_records"))
@@ -219,3 +253,13 @@ SUSPECTED_ROWS_SQL = "SELECT * FROM case_records WHERE CLASIFICACION_FINAL = 6"
 CONFIRMED_ROWS_SQL = "SELECT * FROM case_records WHERE CLASIFICACION_FINAL IN (1, 2, 3)"
 NEGATIVE_ROWS_SQL = "SELECT * FROM case_records WHERE CLASIFICACION_FINAL = 7"
 CONFIRMED_STATE_ROWS_SQL = "SELECT * FROM case_records WHERE ENTIDAD_UM = 9 AND CLASIFICACION_FINAL IN (1, 2, 3)"
+
+SNAPSHOT_REVISIONS_SQL = f"""WITH s AS ({COHORT_SERIES_BY_SNAPSHOT_SQL}),
+s2 AS (SELECT * FROM s WHERE snapshot_date IS NOT NULL),
+snaps AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_snapshot
+          FROM (SELECT DISTINCT snapshot_date FROM s2))
+SELECT s2.snapshot_date, p.previous_snapshot, s2.ENTIDAD_UM, s2.cohort, s2.FECHA_INGRESO, s2.n_cases,
+       e.n_cases AS previous_n_cases, s2.n_cases - coalesce(e.n_cases, 0) AS revision
+FROM s2 JOIN snaps p USING (snapshot_date)
+LEFT JOIN s2 e ON e.snapshot_date = p.previous_snapshot AND e.ENTIDAD_UM = s2.ENTIDAD_UM
+             AND e.cohort = s2.cohort AND e.FECHA_INGRESO = s2.FECHA_INGRESO"""

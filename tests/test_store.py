@@ -99,3 +99,16 @@ def test_state_partitioned_round_trip(spark, tmp_path, small_dir, state):
     assert back.columns == cases.columns
     want = cases if state is None else cases.where(F.col("ENTIDAD_UM") == state)
     assert bag(back.collect()) == bag(want.collect())
+
+
+def test_refusal_record_summarises_the_problems_of_refused_files(spark, odd_dir):
+    from casetrends.plans.ingest import refused_case_files
+    from casetrends.plans.landing import landed_problems
+
+    got = {(r["path"], r["column_name"], r["problem"]): (r["n_lines"], r["first_line"]) for r in refused_case_files(spark, odd_dir).collect()}
+    want = {}
+    for r in landed_problems(spark, odd_dir).collect():
+        k = (r["path"], r["column_name"], r["problem"])
+        n, first = want.get(k, (0, r["line_no"]))
+        want[k] = (n + 1, min(first, r["line_no"]))
+    assert got == want
