@@ -34,13 +34,17 @@ def newest_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_case_snapshot(table(spark, tables_dir, "case_records"))
 
 
+def _counts(spark: SparkSession, tables_dir: str, cohort: str, state: int = DEFAULT_STATE) -> DataFrame:
+    return daily_count(filter_cohort(newest_cases(spark, tables_dir), COHORT_CODES[cohort], state))
+
+
 def _series(spark: SparkSession, tables_dir: str, cohort: str, state: int = DEFAULT_STATE) -> DataFrame:
-    rows = filter_cohort(newest_cases(spark, tables_dir), COHORT_CODES[cohort], state)
-    return sort_series(daily_count(rows))
+    return sort_series(_counts(spark, tables_dir, cohort, state))
 
 
 def _trend(spark: SparkSession, tables_dir: str, cohort: str, state: int = DEFAULT_STATE) -> DataFrame:
-    return sort_series(rolling_mean(_series(spark, tables_dir, cohort, state)))
+    # The window orders the unsorted counts itself; only its result is sorted.
+    return sort_series(rolling_mean(_counts(spark, tables_dir, cohort, state)))
 
 
 def suspected_series(spark: SparkSession, tables_dir: str) -> DataFrame:

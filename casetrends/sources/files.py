@@ -1,11 +1,12 @@
 """Files on storage as DataFrames of lines, and lines written back as files.
 
-Reading: ``binaryFile`` lists and loads each file; the split into lines, the
-Latin-1 decoding and the line numbering are JVM expressions
-(``posexplode(split(decode(...)))``), and the lines are then rebalanced so that
-parsing a large file is spread over many tasks. ``binaryFile`` holds one file
-per row, which limits a file to 2 GiB; larger case files should land split into
-batches, as releases already do.
+Reading: ``binaryFile`` lists the files (their content is never loaded into a
+row); each task then opens one file from storage by path and streams it in
+blocks, splitting lines with ``bytes.split`` and emitting numbered chunks, so
+neither the file's size nor the task's memory limits how large a case file may
+be. The lines are then rebalanced, so parsing one large file is spread over
+many tasks. :func:`file_lines` does the same split with JVM expressions for
+contents already loaded by ``binaryFile``, which suits small files.
 
 Writing: the lines of each file are brought together by a shuffle on the file
 name, sorted within their partition and streamed to storage by a pandas task
@@ -66,20 +67,68 @@ def list_dirs(uri: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
 
 
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.BinaryType()),
+    ]
+)
+_BLOCK_BYTES = 64 * 1024 * 1024
+
+
+def _split_blocks(stream, path: str):
+    """Chunks of ``path, line_no, line`` of one file; a final newline adds no line."""
+    n, rest = 0, b""
+    while True:
+        block = stream.read(_BLOCK_BYTES)
+        if not block:
+            break
+        parts = (rest + block).split(b"\n")
+        rest = parts.pop()
+        if parts:
+            yield pd.DataFrame({"path": path, "line_no": range(n + 1, n + 1 + len(parts)), "line": parts})
+            n += len(parts)
+    if rest:
+        yield pd.DataFrame({"path": [path], "line_no": [n + 1], "line": [rest]})
+
+
+def _stream_files(batches):
+    for pdf in batches:
+        for uri, rel in zip(pdf["uri"], pdf["rel"]):
+            fs, p = filesystem_for(uri)
+            with fs.open_input_stream(p) as f:
+                yield from _split_blocks(f, rel)
+
+
+def listed_file_lines(listing: DataFrame, root: str) -> DataFrame:
+    """``path, line_no, line`` of the files in a ``binaryFile`` listing under ``root``.
+
+    Only the ``path`` column of ``listing`` is used. Each file is read by one
+    task, straight from storage; ``line`` holds the raw bytes without the newline.
+    """
+    listed = listing.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"))
+    # One task per file: a fixed count keeps adaptive execution from packing
+    # the tiny path rows, and with them every file, into one task.
+    n = max(listed.count(), 1)
+    return listed.repartition(n, F.col("uri")).mapInPandas(_stream_files, LINE_SCHEMA).hint("rebalance")
+
+
 def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
     """``path, line_no, line`` for every line of every matching file under ``path``.
 
-    ``path`` is relative to ``path``; ``line`` is the line's text decoded from
-    Latin-1, without its newline; a carriage return before the newline is kept
-    for the parser to drop.
+    ``path`` is relative to ``path``; ``line`` is the line's raw (Latin-1) bytes
+    without its newline; a carriage return before the newline is kept for the
+    parser to drop.
     """
-    files = (
+    listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", str(recursive).lower())
         .load(path)
+        .select("path")
     )
-    return file_lines(files.select(relative_path("path", path).alias("path"), "content"))
+    return listed_file_lines(listing, path)
 
 
 def file_lines(files: DataFrame, path_col: str = "path") -> DataFrame:

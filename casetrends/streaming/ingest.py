@@ -21,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from casetrends.sources.archives import archive_lines, relative_path
-from casetrends.sources.files import file_lines
+from casetrends.sources.archives import archive_lines
+from casetrends.sources.files import listed_file_lines
 from casetrends.sources.store import IngestResult, ingest_lines
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,7 +45,7 @@ def batch_lines(batch: DataFrame, landing_root: str, archives: bool) -> DataFram
     """``path, line_no, line`` of the files of one micro-batch, paths relative to the landing root."""
     if archives:
         return archive_lines(batch.select("path"), landing_root)
-    return file_lines(batch.select(relative_path("path", landing_root).alias("path"), "content"))
+    return listed_file_lines(batch.select("path"), landing_root)
 
 
 def start_ingest_stream(
@@ -57,12 +57,13 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     on_batch: Callable[[IngestResult, int], None] | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Starts the ingest of case files (or ZIP archives of them) landing under ``landing_root``.
 
     With ``available_now`` the query processes what has landed, in micro-batches
     of at most ``max_files_per_trigger`` files, and stops; otherwise it keeps
-    running and picks up each file as it lands. ``on_batch`` is called after
+    running and looks for new files every ``interval``. ``on_batch`` is called after
     each stored micro-batch with its result and id.
     """
     glob = "*.zip" if archives else "*.csv"
@@ -77,7 +78,7 @@ def start_ingest_stream(
         .writeStream.foreachBatch(store_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
@@ -98,6 +99,7 @@ def start_report_stream(
     state: int | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keeps the daily report current: each micro-batch is stored, then the report
     is republished if the newest valid snapshot or its loads changed.
@@ -119,5 +121,5 @@ def start_report_stream(
         .writeStream.foreachBatch(store_and_publish)
         .option("checkpointLocation", checkpoint_dir)
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()

@@ -6,11 +6,8 @@ The folder holding the generated tables (sf0.001, sf0.01, sf0.1 and the small
 
 from __future__ import annotations
 
-import math
 import os
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -61,24 +58,3 @@ def odd_dir(small_dir) -> str:
 @pytest.fixture(scope="session", params=["small", "odd"])
 def tables_dir(request, small_dir, odd_dir) -> str:
     return small_dir if request.param == "small" else odd_dir
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    for f in sorted(os.listdir(tables_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{tables_dir}/{f}'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def bag(rows) -> Counter:
-    """Rows as a multiset of normalised tuples, so order and float noise do not matter."""
-    return Counter(tuple(norm(x) for x in r) for r in rows)

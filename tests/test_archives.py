@@ -8,7 +8,7 @@ from builders import case_row, csv_lines
 from casetrends.sources.archives import read_zip_lines
 from casetrends.sources.files import read_landed_files
 from casetrends.sources.landed import read_case_lines
-from conftest import bag
+from builders import bag
 
 
 def _write_zip(path, members: dict[str, bytes]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casetrends.plans import exports, report_files, runs, storage, trends
-from conftest import bag, duck
+from builders import bag, duck
 
 CASES = [
     (trends.state_rows, trends.STATE_ROWS_SQL),

@@ -19,7 +19,7 @@ from casetrends.sources.store import (
     read_store,
     write_partitioned,
 )
-from conftest import bag
+from builders import bag
 
 
 def _files():

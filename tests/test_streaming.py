@@ -8,7 +8,7 @@ import zipfile
 from builders import case_row, csv_lines, lines_frame
 from casetrends.sources.store import ingest_lines, read_store
 from casetrends.streaming.ingest import run_ingest_stream
-from conftest import bag
+from builders import bag
 
 FILES = {
     "l1/210301COVID19MEXICO.csv": csv_lines([case_row(ENTIDAD_UM=9), case_row(ENTIDAD_UM=9)]),
