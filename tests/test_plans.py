@@ -7,7 +7,8 @@ from casetrends.plans.landing import typed_case_lines
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted plan, as ``DataFrame.explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_trend_pushes_snapshot_state_and_class_into_the_scan(spark, small_dir):
@@ -26,7 +27,7 @@ def test_series_count_is_partial_before_the_shuffle(spark, small_dir):
 
 def test_cohort_series_read_every_cohort_in_one_scan(spark, small_dir):
     plan = _plan(trends.all_cohort_series(spark, small_dir))
-    assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
+    assert plan.count("Scan parquet ") == 1
 
 
 def test_no_python_in_the_landed_file_parse(spark, small_dir):
