@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from casetrends.plans import trends
 from casetrends.plans.landing import typed_case_lines
 
@@ -27,7 +29,7 @@ def test_series_count_is_partial_before_the_shuffle(spark, small_dir):
 
 def test_cohort_series_read_every_cohort_in_one_scan(spark, small_dir):
     plan = _plan(trends.all_cohort_series(spark, small_dir))
-    assert plan.count("Scan parquet ") == 1
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1
 
 
 def test_no_python_in_the_landed_file_parse(spark, small_dir):
