@@ -3,7 +3,8 @@
 Work folders live under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor sees them and they survive the loss
 of an executor. Only when the session names none (a local test session) is a
-fresh folder under the system temporary directory taken and set.
+fresh folder under the system temporary directory taken and set; a cluster
+session without one is refused.
 """
 
 from __future__ import annotations
@@ -16,10 +17,18 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and work files.
+
+    A local session without one gets a fresh temporary folder; any other
+    session must name a shared folder, since executors on other machines could
+    not read a folder local to the driver.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="casetrends-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
