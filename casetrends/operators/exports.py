@@ -63,3 +63,14 @@ def export_lines(series: DataFrame, files: DataFrame, keys: Sequence[str] = (STA
         F.concat(F.date_format(DATE_COL, "yyyy-MM-dd"), F.lit(","), F.col("n_cases").cast("string")).alias("line"),
     )
     return header.unionByName(body)
+
+
+def write_series_csv(series: DataFrame, out_dir: str, file: str) -> tuple[int, int]:
+    """Writes one series (``FECHA_INGRESO, n_cases``) as ``out_dir/file``: the header,
+    then one line per day in date order. Returns the files and lines written."""
+    from casetrends.sources.files import run_writes, write_line_files
+
+    spark = series.sparkSession
+    keyed = series.select(F.lit(0).alias("__series"), DATE_COL, "n_cases")
+    files = spark.createDataFrame([(0, file)], "__series int, file string")
+    return run_writes(write_line_files(export_lines(keyed, files, keys=("__series",)), out_dir))

@@ -130,3 +130,12 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "daily_report")
     return run_daily_report(table(spark, tables_dir, "landed_lines"), f"{root}/store", f"{root}/reports")
 
+
+
+def daily_report_from_files(spark: SparkSession, landing_root: str, root: str, state: int = DEFAULT_STATE) -> DataFrame:
+    """The daily run over a landing folder: stores new case files under ``root/store``
+    and publishes the report under ``root/reports``; returns the trend table."""
+    from casetrends.sources.files import read_landed_files
+
+    base = root.rstrip("/")
+    return run_daily_report(read_landed_files(spark, landing_root), f"{base}/store", f"{base}/reports", state)

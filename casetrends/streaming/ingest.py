@@ -143,3 +143,9 @@ def start_report_stream(
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
+
+
+def ingest_new_snapshots(spark: SparkSession, landing_root: str, store_root: str, checkpoint_dir: str, archives: bool = False, **kwargs) -> None:
+    """Stores each case file (or ZIP archive of them, with ``archives``) that has
+    landed since the last run, once, and returns when they are stored."""
+    run_ingest_stream(spark, landing_root, store_root, checkpoint_dir, archives=archives, **kwargs)

@@ -54,3 +54,21 @@ def test_a_damaged_member_or_archive_yields_no_rows(spark, tmp_path):
     lines = read_zip_lines(spark, str(root)).collect()
     assert {r["path"] for r in lines} == {"ok/210301COVID19MEXICO.csv"}
     assert [r["line_no"] for r in sorted(lines, key=lambda r: r["line_no"])] == [1, 2]
+
+
+def test_readers_from_storage(spark, tmp_path):
+    from casetrends.operators.exports import write_series_csv
+    from casetrends.sources.readers import read_cases_csv, read_cases_zip, read_series_csv
+
+    a = csv_lines([case_row(), case_row(EDAD=9)])
+    (tmp_path / "plain" / "x").mkdir(parents=True)
+    (tmp_path / "plain" / "x" / "210301COVID19MEXICO.csv").write_bytes(_payload(a))
+    _write_zip(tmp_path / "zips" / "x" / "210301COVID19MEXICO.csv.zip", {"210301COVID19MEXICO.csv": _payload(a)})
+    assert bag(read_cases_csv(spark, str(tmp_path / "plain")).collect()) == bag(read_cases_zip(spark, str(tmp_path / "zips")).collect())
+
+    import datetime as dt
+
+    series = spark.createDataFrame([(dt.date(2021, 1, 2), 5), (dt.date(2021, 1, 1), 3)], "FECHA_INGRESO date, n_cases bigint")
+    assert write_series_csv(series, str(tmp_path / "out"), "210301/confirmados_cdmx_210301.csv") == (1, 3)
+    back = sorted((r["line_no"], r["FECHA_INGRESO"], r["n_cases"]) for r in read_series_csv(spark, str(tmp_path / "out")).collect())
+    assert back == [(2, dt.date(2021, 1, 1), 3), (3, dt.date(2021, 1, 2), 5)]

@@ -101,3 +101,16 @@ def test_report_stream_ends_where_the_batch_report_does(spark, tmp_path):
     got = read_trends(spark, reports, newest).collect()
     want = brute_force(read_case_lines(lines_frame(spark, files)).toPandas())
     assert newest == dt.date(2021, 1, 11) and _close(_as_dict(got), want)
+
+
+def test_report_from_a_landing_folder(spark, tmp_path):
+    from casetrends.plans.reports import daily_report_from_files
+
+    files = _files()
+    landing = tmp_path / "landing"
+    for rel, lines in files.items():
+        (landing / rel).parent.mkdir(parents=True, exist_ok=True)
+        (landing / rel).write_bytes(("\n".join(lines) + "\n").encode("latin-1"))
+    got = daily_report_from_files(spark, str(landing), str(tmp_path / "run")).collect()
+    want = brute_force(read_case_lines(lines_frame(spark, files)).toPandas())
+    assert _close(_as_dict(got), want)
