@@ -49,7 +49,27 @@ def relative_path(path_col: str, root: str):
     return F.regexp_replace(F.col(path_col), "^.*?" + re.escape(_without_scheme(root)) + "/", "")
 
 
+def _hadoop(uri: str):
+    """Spark's Hadoop file system and path for ``uri`` when this is the driver, else None.
+
+    Driver-side listing goes through the file systems and credentials the
+    cluster configured for Spark, and resolves a path without scheme against
+    the default file system as ``spark.read`` does.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    if sc is None:
+        return None
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(uri)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(uri: str) -> bool:
+    h = _hadoop(uri)
+    if h is not None:
+        fs, p = h
+        return bool(fs.exists(p))
     import pyarrow.fs as pafs
 
     fs, p = filesystem_for(uri)
@@ -58,6 +78,12 @@ def path_exists(uri: str) -> bool:
 
 def list_dirs(uri: str) -> list[str]:
     """Names of the folders directly under ``uri``; empty when it does not exist."""
+    h = _hadoop(uri)
+    if h is not None:
+        fs, p = h
+        if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
     import pyarrow.fs as pafs
 
     fs, p = filesystem_for(uri)
@@ -67,6 +93,38 @@ def list_dirs(uri: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
 
 
+def write_small_file(uri: str, data: bytes) -> None:
+    """Writes ``data`` as the file ``uri``, replacing it; for sidecars and markers."""
+    h = _hadoop(uri)
+    if h is not None:
+        fs, p = h
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        return
+    fs, p = filesystem_for(uri)
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(p) as out:
+        out.write(data)
+
+
+def read_small_file(uri: str) -> bytes:
+    """The bytes of the file ``uri``; for sidecars and markers."""
+    h = _hadoop(uri)
+    if h is not None:
+        fs, p = h
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+    fs, p = filesystem_for(uri)
+    with fs.open_input_file(p) as f:
+        return f.read()
+
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),

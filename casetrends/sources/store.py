@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from casetrends.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from casetrends.session import WIDE_PLAN_SETTINGS, checkpoint_root, sql_conf
 from casetrends.schema import CASE_COLUMNS, CASE_SCHEMA, SNAPSHOT_COL, STATE_COL
-from casetrends.sources.files import filesystem_for, list_dirs
+from casetrends.sources.files import list_dirs, read_small_file, write_small_file
 from casetrends.sources.landed import BoundLines
 
 _SIDECAR = "parquet.summary.metadata.level"
@@ -87,9 +87,7 @@ def read_schema_sidecar(path: str) -> list[tuple[int, str, str]]:
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    fs, p = filesystem_for(f"{path.rstrip('/')}/_common_metadata")
-    with fs.open_input_file(p) as f:
-        schema = pq.read_schema(f)
+    schema = pq.read_schema(pa.BufferReader(read_small_file(f"{path.rstrip('/')}/_common_metadata")))
 
     def name(t) -> str:
         if pa.types.is_integer(t):
@@ -175,11 +173,12 @@ def publish_schema(schema: T.StructType, path: str, exclude: Sequence[str] = ())
     import pyarrow.parquet as pq
     from pyspark.sql.pandas.types import to_arrow_schema
 
+    import pyarrow as pa
+
     kept = T.StructType([f for f in schema.fields if f.name not in set(exclude)])
-    fs, p = filesystem_for(f"{path.rstrip('/')}/_common_metadata")
-    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(p) as out:
-        pq.write_metadata(to_arrow_schema(kept), out)
+    sink = pa.BufferOutputStream()
+    pq.write_metadata(to_arrow_schema(kept), sink)
+    write_small_file(f"{path.rstrip('/')}/_common_metadata", sink.getvalue().to_pybytes())
 
 
 def _write_by(df: DataFrame, path: str, by: Sequence[str]) -> None:
