@@ -37,7 +37,7 @@ from casetrends.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from casetrends.session import WIDE_PLAN_SETTINGS, checkpoint_root, sql_conf
 from casetrends.schema import CASE_COLUMNS, CASE_SCHEMA, SNAPSHOT_COL, STATE_COL
 from casetrends.sources.files import list_dirs, read_small_file, write_small_file
-from casetrends.sources.landed import BoundLines
+from casetrends.sources.landed import BoundLines, spread
 
 _SIDECAR = "parquet.summary.metadata.level"
 
@@ -220,6 +220,7 @@ def _ingest_lines(lines: DataFrame, root: str) -> IngestResult:
     spark = lines.sparkSession
     root = root.rstrip("/")
     checkpoint_root(spark)
+    lines = spread(lines)
     bound = BoundLines(lines)
     refused = bound.refused_files()
     files = bound.headers.select("path", SNAPSHOT_COL).where(F.col(SNAPSHOT_COL).isNotNull())
