@@ -73,3 +73,34 @@ def rolling_mean(df: DataFrame, value_col: str = "n_cases", order_col: str = DAT
 def sort_series(df: DataFrame, by: Sequence[str] = (), date_col: str = DATE_COL, tie: Sequence[str] = ()) -> DataFrame:
     """Orders a series by its keys, then by date ascending."""
     return df.orderBy(*by, date_col, *tie)
+
+
+def positivity(df: DataFrame, by: Sequence[str] = (STATE_COL,), size: int = 7) -> DataFrame:
+    """Daily positivity: confirmed over confirmed plus negative cases per admission day.
+
+    Returns ``*by, FECHA_INGRESO, n_confirmed, n_negative, positivity,
+    rolling_positivity``; cases are counted as in :func:`daily_count`. The rolling
+    ratio divides the sums over the current and ``size - 1`` preceding rows, and
+    is NULL until ``size`` rows exist. Rows of other classifications are dropped
+    before the one partial aggregate.
+    """
+    codes = {name: codes for name, codes, _ in COHORTS}
+    conf, neg = class_predicate(codes["confirmed"]), class_predicate(codes["negative"])
+    rows = df.where((conf | neg) & F.col(DATE_COL).isNotNull())
+    daily = rows.groupBy(*by, DATE_COL).agg(
+        F.count(F.when(conf, F.col(COUNT_COL))).alias("n_confirmed"),
+        F.count(F.when(neg, F.col(COUNT_COL))).alias("n_negative"),
+    )
+    tested = F.col("n_confirmed") + F.col("n_negative")
+    w = Window.partitionBy(*by).orderBy(DATE_COL).rowsBetween(1 - size, 0)
+    rolled_tested = F.sum(tested).over(w)
+    return daily.select(
+        *by,
+        DATE_COL,
+        "n_confirmed",
+        "n_negative",
+        F.when(tested > 0, F.col("n_confirmed") / tested).alias("positivity"),
+        F.when((F.count(F.lit(1)).over(w) == size) & (rolled_tested > 0), F.sum("n_confirmed").over(w) / rolled_tested).alias(
+            "rolling_positivity"
+        ),
+    )

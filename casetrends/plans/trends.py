@@ -24,7 +24,7 @@ from casetrends.operators.filters import (
     filter_suspected,
     project_series_input,
 )
-from casetrends.operators.series import cohort_series, daily_count, rolling_mean, sort_series
+from casetrends.operators.series import cohort_series, daily_count, positivity, rolling_mean, sort_series
 from casetrends.operators.snapshots import latest_case_snapshot, with_snapshot_date
 from casetrends.plans.tables import table
 from casetrends.schema import COHORT_CODES, DATE_COL, DEFAULT_STATE, SNAPSHOT_COL, STATE_COL
@@ -100,6 +100,11 @@ def cohort_trends_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     return rolling_mean(cohort_series_by_snapshot(spark, tables_dir), by=(SNAPSHOT_COL, STATE_COL, "cohort"))
 
 
+def positivity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily positivity of every state in the newest snapshot, with its 7-row rolling ratio."""
+    return positivity(newest_cases(spark, tables_dir))
+
+
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each release revised the counts of the one before it.
 
@@ -267,3 +272,27 @@ SELECT s2.snapshot_date, p.previous_snapshot, s2.ENTIDAD_UM, s2.cohort, s2.FECHA
 FROM s2 JOIN snaps p USING (snapshot_date)
 LEFT JOIN s2 e ON e.snapshot_date = p.previous_snapshot AND e.ENTIDAD_UM = s2.ENTIDAD_UM
              AND e.cohort = s2.cohort AND e.FECHA_INGRESO = s2.FECHA_INGRESO"""
+
+POSITIVITY_BY_STATE_SQL = """WITH dated AS (
+  SELECT *, CAST(try_strptime(substr(source_file, 1, 6), '%y%m%d') AS DATE) AS snapshot_date
+  FROM case_records WHERE regexp_matches(source_file, '^[0-9]{6}')
+),
+newest AS (SELECT * FROM dated WHERE snapshot_date = (SELECT max(snapshot_date) FROM dated)),
+d AS (
+  SELECT ENTIDAD_UM, FECHA_INGRESO,
+         count(CASE WHEN CLASIFICACION_FINAL IN (1, 2, 3) THEN ORIGEN END) AS n_confirmed,
+         count(CASE WHEN CLASIFICACION_FINAL = 7 THEN ORIGEN END) AS n_negative
+  FROM newest WHERE CLASIFICACION_FINAL IN (1, 2, 3, 7) AND FECHA_INGRESO IS NOT NULL
+  GROUP BY ENTIDAD_UM, FECHA_INGRESO
+),
+w AS (
+  SELECT *,
+         count(*) OVER win AS n_rows,
+         sum(n_confirmed) OVER win AS c7,
+         sum(n_confirmed + n_negative) OVER win AS t7
+  FROM d WINDOW win AS (PARTITION BY ENTIDAD_UM ORDER BY FECHA_INGRESO ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT ENTIDAD_UM, FECHA_INGRESO, n_confirmed, n_negative,
+       CASE WHEN n_confirmed + n_negative > 0 THEN n_confirmed / (n_confirmed + n_negative) END AS positivity,
+       CASE WHEN n_rows = 7 AND t7 > 0 THEN c7 / t7 END AS rolling_positivity
+FROM w"""
