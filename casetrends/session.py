@@ -59,3 +59,39 @@ def sql_conf(spark: SparkSession, settings: dict[str, str]):
 # aliases; inferring constraints over such a plan grows without bound once a join
 # sits above it, so jobs that join bound lines turn the inference off.
 WIDE_PLAN_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package=None) -> None:
+    """Makes ``package`` (casetrends by default) importable by the Python workers.
+
+    Jobs that run Python in tasks (file and archive reading, file writing)
+    pickle functions by reference to their module. When the package is not
+    installed on the executors, it is zipped once per Spark context and added
+    with ``addPyFile``, which is how Spark distributes an application's code.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    if package is None:
+        package = importlib.import_module(__name__.split(".")[0])
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    key = (id(spark.sparkContext), pkg_dir)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    if "site-packages" in pkg_dir.split(os.sep) or "dist-packages" in pkg_dir.split(os.sep):
+        return
+    parent = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="casetrends-code-"), f"{os.path.basename(pkg_dir)}.zip")
+    with zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        for here, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(here, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(out)

@@ -99,6 +99,9 @@ def archive_lines(archives: DataFrame, root: str) -> DataFrame:
     ``root``; its ``content`` is never read. ``line`` is the member's raw bytes
     without the newline.
     """
+    from casetrends.session import ship_package
+
+    ship_package(archives.sparkSession)
     listed = archives.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"))
     # One task per archive: a fixed count keeps adaptive execution from packing
     # the tiny path rows, and with them every archive, into one task.

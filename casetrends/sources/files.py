@@ -165,6 +165,9 @@ def listed_file_lines(listing: DataFrame, root: str) -> DataFrame:
     Only the ``path`` column of ``listing`` is used. Each file is read by one
     task, straight from storage; ``line`` holds the raw bytes without the newline.
     """
+    from casetrends.session import ship_package
+
+    ship_package(listing.sparkSession)
     listed = listing.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"))
     # One task per file: a fixed count keeps adaptive execution from packing
     # the tiny path rows, and with them every file, into one task.
@@ -239,6 +242,9 @@ def write_line_files(lines: DataFrame, root: str, encoding: str = "utf-8") -> Da
     existing file of that name is replaced. Returns ``file, n_lines`` once the
     caller runs it; :func:`run_writes` does so and returns the totals.
     """
+    from casetrends.session import ship_package
+
+    ship_package(lines.sparkSession)
     schema = T.StructType([T.StructField("file", T.StringType()), T.StructField("n_lines", T.LongType())])
     return (
         lines.select("file", "line_no", "line")
