@@ -139,6 +139,74 @@ def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after admission a day's count stops changing between releases.
+
+    For every state, cohort and admission day, the day settles at the earliest
+    release from which every later release gives it the same count; a day that
+    vanishes from a release counts as changed to zero there, and the first
+    release that shows a day counts as a change. A day whose count changed in
+    the newest release is still open. Per state and cohort: ``n_days`` days
+    seen, ``n_open_days`` of them still open, and the median, 90th percentile
+    and maximum number of days from admission to the settling release over the
+    settled days (exact percentiles, linearly interpolated).
+
+    Plan: the aggregated series (one row per release and day) is windowed by
+    state, cohort and day, then reduced on the same keys, so that step needs no
+    further shuffle; only the per-day result is shuffled to state and cohort.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    keys = [STATE_COL, "cohort", DATE_COL]
+    s = cohort_series_by_snapshot(spark, tables_dir).where(F.col(SNAPSHOT_COL).isNotNull())
+    # One row per release: bounded by the number of publication days, so the
+    # unpartitioned window and the broadcasts stay small however large the data.
+    snaps = s.select(SNAPSHOT_COL).distinct()
+    snaps = snaps.select(
+        SNAPSHOT_COL,
+        F.row_number().over(Window.orderBy(SNAPSHOT_COL)).alias("idx"),
+        F.count("*").over(Window.partitionBy()).alias("n_snapshots"),
+    )
+    w = Window.partitionBy(*keys).orderBy("idx")
+    marked = s.join(F.broadcast(snaps), SNAPSHOT_COL).select(
+        *keys,
+        "idx",
+        "n_snapshots",
+        # Changed here: first release showing the day, a gap before it, or a new count.
+        F.when(
+            F.lag("idx").over(w).isNull()
+            | (F.lag("idx").over(w) != F.col("idx") - 1)
+            | (F.lag("n_cases").over(w) != F.col("n_cases")),
+            F.col("idx"),
+        ).alias("changed_at"),
+        # Gone from the next release: the count dropped to zero there.
+        F.when(
+            F.coalesce(F.lead("idx").over(w), F.col("n_snapshots") + 1) != F.col("idx") + 1,
+            F.col("idx") + 1,
+        ).alias("dropped_at"),
+    )
+    settle = marked.groupBy(*keys).agg(
+        F.max(F.greatest("changed_at", "dropped_at")).alias("idx"),
+        F.max("n_snapshots").alias("n_snapshots"),
+    )
+    per_day = settle.join(
+        F.broadcast(snaps.select("idx", F.col(SNAPSHOT_COL).alias("settled_on"))), "idx", "left"
+    ).select(
+        STATE_COL,
+        "cohort",
+        (F.col("idx") >= F.col("n_snapshots")).alias("is_open"),
+        F.when(F.col("idx") < F.col("n_snapshots"), F.datediff("settled_on", DATE_COL)).alias("lag_days"),
+    )
+    return per_day.groupBy(STATE_COL, "cohort").agg(
+        F.count("*").alias("n_days"),
+        F.count(F.when(F.col("is_open"), True)).alias("n_open_days"),
+        F.percentile("lag_days", 0.5).alias("median_settle_days"),
+        F.percentile("lag_days", 0.9).alias("p90_settle_days"),
+        F.max("lag_days").alias("max_settle_days"),
+    )
+
+
 def cases_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case rows per snapshot and admission day, over all states and classifications."""
     cases = with_snapshot_date(table(spark, tables_dir, "case_records"))
@@ -273,6 +341,35 @@ FROM s2 JOIN snaps p USING (snapshot_date)
 LEFT JOIN s2 e ON e.snapshot_date = p.previous_snapshot AND e.ENTIDAD_UM = s2.ENTIDAD_UM
              AND e.cohort = s2.cohort AND e.FECHA_INGRESO = s2.FECHA_INGRESO"""
 
+REVISION_LAG_SQL = f"""WITH s AS ({COHORT_SERIES_BY_SNAPSHOT_SQL}),
+s2 AS (SELECT * FROM s WHERE snapshot_date IS NOT NULL),
+snaps AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS idx,
+                 count(*) OVER () AS n_snapshots
+          FROM (SELECT DISTINCT snapshot_date FROM s2)),
+obs AS (SELECT s2.ENTIDAD_UM, s2.cohort, s2.FECHA_INGRESO, s2.n_cases, p.idx, p.n_snapshots
+        FROM s2 JOIN snaps p USING (snapshot_date)),
+changes AS (
+  SELECT o.ENTIDAD_UM, o.cohort, o.FECHA_INGRESO, o.idx AS change_idx, o.n_snapshots FROM obs o
+  WHERE NOT EXISTS (SELECT 1 FROM obs q WHERE q.ENTIDAD_UM = o.ENTIDAD_UM AND q.cohort = o.cohort
+                    AND q.FECHA_INGRESO = o.FECHA_INGRESO AND q.idx = o.idx - 1 AND q.n_cases = o.n_cases)
+  UNION ALL
+  SELECT o.ENTIDAD_UM, o.cohort, o.FECHA_INGRESO, o.idx + 1 AS change_idx, o.n_snapshots FROM obs o
+  WHERE o.idx < o.n_snapshots
+    AND NOT EXISTS (SELECT 1 FROM obs q WHERE q.ENTIDAD_UM = o.ENTIDAD_UM AND q.cohort = o.cohort
+                    AND q.FECHA_INGRESO = o.FECHA_INGRESO AND q.idx = o.idx + 1)
+),
+settle AS (SELECT ENTIDAD_UM, cohort, FECHA_INGRESO, max(change_idx) AS idx, max(n_snapshots) AS n_snapshots
+           FROM changes GROUP BY ALL),
+per_day AS (
+  SELECT t.ENTIDAD_UM, t.cohort, t.idx >= t.n_snapshots AS is_open,
+         CASE WHEN t.idx < t.n_snapshots THEN datediff('day', t.FECHA_INGRESO, p.snapshot_date) END AS lag_days
+  FROM settle t LEFT JOIN snaps p ON p.idx = t.idx
+)
+SELECT ENTIDAD_UM, cohort, count(*) AS n_days, count(*) FILTER (WHERE is_open) AS n_open_days,
+       quantile_cont(lag_days, 0.5) AS median_settle_days, quantile_cont(lag_days, 0.9) AS p90_settle_days,
+       max(lag_days) AS max_settle_days
+FROM per_day GROUP BY ALL"""
+
 POSITIVITY_BY_STATE_SQL = """WITH dated AS (
   SELECT *, CAST(try_strptime(substr(source_file, 1, 6), '%y%m%d') AS DATE) AS snapshot_date
   FROM case_records WHERE regexp_matches(source_file, '^[0-9]{6}')

@@ -28,6 +28,7 @@ CASES = [
     (trends.newest_snapshot_rows, trends.NEWEST_SNAPSHOT_ROWS_SQL),
     (trends.snapshot_revisions, trends.SNAPSHOT_REVISIONS_SQL),
     (trends.positivity_by_state, trends.POSITIVITY_BY_STATE_SQL),
+    (trends.revision_lag, trends.REVISION_LAG_SQL),
     (runs.run_publication_days, runs.RUN_PUBLICATION_DAYS_SQL),
     (runs.run_expected_names, runs.RUN_EXPECTED_NAMES_SQL),
     (runs.run_availability, runs.RUN_AVAILABILITY_SQL),
