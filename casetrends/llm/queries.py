@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casetrends.llm.decontamination import find_leaks
 from casetrends.llm.similarity_join import similarity_components
 from casetrends.plans.tables import table
 
@@ -11,3 +13,16 @@ from casetrends.plans.tables import table
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word runs agree by nine tenths or more."""
     return similarity_components(table(spark, tables_dir, "documents"), ngram=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stem from benchmark items, and a digest of those items."""
+    found = find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
