@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.llm.decontamination import find_leaks
+from casetrends.llm.mixing import mix_sources
+from casetrends.llm.quality import fit_quality, score_quality
+from casetrends.llm.sharding import shard_documents
 from casetrends.llm.similarity_join import similarity_components
+from casetrends.llm.url_filter import judge_urls
 from casetrends.plans.tables import table
 
 
@@ -26,3 +30,39 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+# Rules of the page query: host, path beginning, verdict.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the host and path rules above; pages that no rule fits may."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_quality(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    mixed = mix_sources(table(spark, tables_dir, "documents"), weights=(5, 2, 1))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place of every document in 24 shards of nearly equal bytes."""
+    placed = shard_documents(table(spark, tables_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
