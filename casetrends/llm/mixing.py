@@ -23,6 +23,9 @@ from casetrends.operators.sizing import broadcast_if_small
 # Documents that settle their copies in one group, on average; groups are dealt by hash.
 GROUP = 24
 
+# Documents of each source, on average, that are settled last.
+WAITING = 48
+
 # Chance that ``s`` gains: the odds are such that every document keeps its expected number of copies.
 _PAIR_UP = """
 aggregate(
@@ -67,25 +70,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int
     return shared.select("source", "source_size", F.least(limit.cast("double"), F.coalesce(final * F.col("weight"), limit.cast("double"))).alias("target"))
 
 
+def _settled(units: DataFrame, seed: int) -> DataFrame:
+    """Each group's settled documents (``done``) and the one that is left over (``rest``). The largest come first."""
+    groups = units.groupBy("source", "groups", "part").agg(F.sort_array(F.collect_list(F.struct("w", "unit", "p")), asc=False).alias("members"))
+    return stored(groups.select("source", "groups", F.expr(_PAIR_UP.format(seed=seed)).alias("r")).select("source", "groups", "r.*"), "mixing-level")
+
+
 def _rounded(units: DataFrame, seed: int) -> DataFrame:
-    """Settles the fractional copy ``p`` of every unit of size ``w``: ``unit`` and ``taken``, 0 or 1."""
-    settled = None
-    level = 0
-    while True:
-        counts = units.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-        dealt = units.join(broadcast_if_small(counts), F.col("source").eqNullSafe(F.col("_source"))).select(
-            "source", "groups", F.pmod(F.xxhash64("unit", F.lit(seed + level)), "groups").alias("part"), F.struct("w", "unit", "p").alias("member")
-        )
-        grouped = dealt.groupBy("source", "groups", "part").agg(F.sort_array(F.collect_list("member"), asc=False).alias("members"))
-        done = stored(grouped.select("source", "groups", F.expr(_PAIR_UP.format(seed=seed + level)).alias("r")), "mixing-level")
-        now = done.select(F.inline("r.done"))
-        last = done.where("groups = 1").select("r.rest.*").select("unit", F.expr(f"int((pmod(xxhash64(unit, {seed}), 1000000007) + 0.5D) / 1000000007 < p)").alias("taken"))
-        now = now.unionByName(last)
-        settled = now if settled is None else settled.unionByName(now)
-        units = done.where("groups > 1").select("source", "r.rest.*")
-        level += 1
-        if units.isEmpty():
-            return settled
+    """Settles the fractional copy ``p`` of every unit of size ``w``: ``unit`` and ``taken``, 0 or 1.
+
+    A few documents of each source wait for the end, so that a large document left over there can be settled against them.
+    """
+    counts = units.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("n"))
+    units = units.join(broadcast_if_small(counts), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    waits = F.pmod(F.xxhash64("unit", F.lit(seed - 1)), "n") < WAITING
+    groups, part = F.ceil(F.col("n") / GROUP), F.xxhash64("unit", F.lit(seed))
+    done = _settled(units.where(~waits).select("source", "unit", "p", "w", groups.alias("groups"), F.pmod(part, groups).alias("part")), seed)
+    settled = done.select(F.inline("done"))
+    while not done.where("groups > 1").isEmpty():
+        seed += 1
+        groups = F.ceil(F.col("groups") / GROUP)
+        done = _settled(done.select("source", "rest.*", groups.alias("groups"), F.pmod(F.xxhash64("unit", F.lit(seed)), groups).alias("part")), seed)
+        settled = settled.unionByName(done.select(F.inline("done")))
+    end = done.select("source", "rest.*").unionByName(units.where(waits).select("source", "w", "unit", "p"))
+    end = _settled(end.select("*", F.lit(1).alias("groups"), F.lit(0).alias("part")), seed + 1)
+    last = (F.col("rest.p") >= 0.5).cast("int")  # to the nearer side of the target
+    return settled.unionByName(end.select(F.inline("done"))).unionByName(end.select("rest.unit", last.alias("taken")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col="doc_id", text_col="text", source_col="source", most_copies: int = 3, seed: int = 1) -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.llm.decontamination import find_leaks
+from casetrends.llm.line_templates import drop_recurring_lines
+from casetrends.llm.main_text import extract_main_text
 from casetrends.llm.mixing import mix_sources
+from casetrends.llm.nearest_vectors import nearest_vectors
 from casetrends.llm.quality import fit_quality, score_quality
+from casetrends.llm.repeated_spans import without_repeats
 from casetrends.llm.sharding import shard_documents
 from casetrends.llm.similarity_join import similarity_components
 from casetrends.llm.url_filter import judge_urls
@@ -66,3 +70,29 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and place of every document in 24 shards of nearly equal bytes."""
     placed = shard_documents(table(spark, tables_dir, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every one whose id is divisible by 20."""
+    rows = table(spark, tables_dir, "embeddings")
+    return nearest_vectors(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat, but for variable fields, a line of an earlier document."""
+    return drop_recurring_lines(table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds, as a digest."""
+    cut = without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

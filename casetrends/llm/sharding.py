@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.llm.scratch import stored
+from casetrends.operators.sizing import broadcast_if_small
 
 # A range is counted in 128 to 256 intervals, 2^n values each.
 BUCKET_BITS = 8
@@ -140,3 +141,11 @@ def shard_documents(docs: DataFrame, shards: int, id_col="doc_id", text_col="tex
     placed = placed.join(runs.select("shard", "run", before.alias("before")), ["shard", "run"])
     slot = F.col("before") + F.row_number().over(Window.partitionBy("shard", "run").orderBy("h", "id", "size")) - 1
     return placed.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", slot.cast("bigint").alias("slot"))
+
+
+def sharded_documents(docs: DataFrame, shards: int, id_col="doc_id", text_col="text", **options) -> DataFrame:
+    """``docs`` with the ``shard`` that :func:`shard_documents` gives each row. A column of that name is replaced."""
+    places = shard_documents(docs, shards, id_col, text_col, **options).select(F.col(id_col).alias("_id"), F.col("text_crc32").alias("_crc"), F.col("shard").alias("_shard")).distinct()
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.crc32(F.coalesce(F.encode(text_col, "UTF-8"), F.lit(b""))) == F.col("_crc"))
+    columns = [c for c in docs.columns if c != "shard"]
+    return docs.join(broadcast_if_small(stored(places, "document-shards")), same).select(*columns, F.col("_shard").alias("shard"))

@@ -198,3 +198,13 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
         profile.join(groups, marks, "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     )
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without near duplicates: of each group of :func:`similarity_components` the smallest id stays.
+
+    All columns are kept. Rows that share an id stay or go together; rows without an id stay.
+    """
+    groups = similarity_components(docs, id_col, text_col, **options)
+    others = stored(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), "near-duplicates")
+    return docs.join(broadcast_if_small(others), id_col, "left_anti").select(docs.columns)

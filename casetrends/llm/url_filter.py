@@ -47,7 +47,7 @@ class BlockedBloomFilter:
         return ((self.table[at] & bits) == bits).all(axis=1)
 
 
-def _filter_of(hashes: DataFrame, expected: int) -> BlockedBloomFilter:
+def build_filter(hashes: DataFrame, expected: int) -> BlockedBloomFilter:
     """A filter of all ``hashes``: each task fills one of its own, and the driver joins them one by one."""
 
     def fill(frames):
@@ -81,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     rules = rules.where("host is not null and path is not null").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
     rules = rules.select(F.concat("host", "path").alias("rule"), "host", "path", "verdict")
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())  # no more than a URL has characters
-    table = _filter_of(rules.select(F.xxhash64("host", "path").alias("h")), rules.count())
+    table = build_filter(rules.select(F.xxhash64("host", "path").alias("h")), rules.count())
     listed = spark.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
