@@ -94,8 +94,8 @@ def _cut_stretches(length: int):
         for frame in frames:
             rows = []
             for id_, mark, text, at in zip(frame["id"], frame["mark"], frame["text"], frame["at"]):
-                rows += [(id_, mark, r["begin"], r["anchor"], bytes(text[r["begin"] : r["begin"] + r["strings"] + length - 1])) for r in at]
-            yield pd.DataFrame(rows, columns=["id", "mark", "begin", "anchor", "bytes"])
+                rows += [(id_, mark, r["begin"], r["anchor"], r["n"], bytes(text[r["begin"] : r["begin"] + r["strings"] + length - 1])) for r in at]
+            yield pd.DataFrame(rows, columns=["id", "mark", "begin", "anchor", "n", "bytes"])
 
     return cut
 
@@ -150,25 +150,21 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     likely = texts.mapInArrow(_likely_repeats(length, listed), f"id {kind}, mark bigint, begin bigint, strings int, anchor bigint, stretch bigint")
     likely = stored(likely, "repeated-stretches")
 
-    firsts = likely.groupBy("anchor", "stretch").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = stored(firsts, "first-stretches")
-    copied = likely.join(firsts.where("first < last"), ["anchor", "stretch"]).where("id > first")
-    copied = copied.select("id", "mark", "begin", (F.col("begin") + F.col("strings") + length - 1).alias("end"))
-
+    firsts = stored(likely.groupBy("anchor", "stretch").agg(F.min("id").alias("first"), F.max("id").alias("last")), "first-stretches")
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
-    varied = firsts.join(varied.select("anchor", "n"), "anchor").select("anchor", "stretch", "first", "n")
-    wanted = likely.join(varied, ["anchor", "stretch"]).where("id = first")
-    wanted = wanted.groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "strings", "anchor", "n")).alias("at"))
-    crowds = stored(wanted, "varied-stretches")
-
-    def text_of(which: str) -> DataFrame:
-        listed_at = crowds.select("id", "mark", F.filter("at", lambda x: x["n"] > CROWDED if which == "crowded" else x["n"] <= CROWDED).alias("at")).where("size(at) > 0")
-        return texts.join(broadcast_if_small(listed_at), ["id", "mark"]).select("id", "mark", "text", "at").mapInPandas(_cut_stretches(length), f"id {kind}, mark bigint, begin bigint, anchor bigint, bytes binary")
-
-    groups = max(1, crowds.agg(F.sum(F.size("at"))).first()[0] or 0) // SORTED_AT_ONCE + 1
-    some = text_of("few").withColumn("group", F.pmod("anchor", F.lit(groups)))
+    firsts = firsts.join(varied.select("anchor", "n"), "anchor", "left").where("first < last or n is not null")
+    placed = likely.join(firsts, ["anchor", "stretch"]).where("id > first or n is not null")
+    placed = placed.select("id", "mark", "begin", "strings", F.when(F.col("id") == F.col("first"), F.col("anchor")).alias("anchor"), "n")
+    placed = stored(placed, "placed-stretches")
+    copied = placed.where("anchor is null").select("id", "mark", "begin", (F.col("begin") + F.col("strings") + length - 1).alias("end"))
+
+    wanted = placed.where("anchor is not null").groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "strings", "anchor", "n")).alias("at"))
+    cut = texts.join(broadcast_if_small(stored(wanted, "varied-stretches")), ["id", "mark"]).select("id", "mark", "text", "at")
+    cut = stored(cut.mapInPandas(_cut_stretches(length), f"id {kind}, mark bigint, begin bigint, anchor bigint, n bigint, bytes binary"), "stretch-texts")
+    groups = cut.count() // SORTED_AT_ONCE + 1
+    some = cut.where(F.col("n") <= CROWDED).withColumn("group", F.pmod("anchor", F.lit(groups)))
     varying = some.groupBy("group").applyInPandas(_sorted_repeats(length), f"id {kind}, mark bigint, begin bigint, end bigint")
-    spans = copied.unionByName(varying).unionByName(_divided(text_of("crowded"), length))
+    spans = copied.unionByName(varying).unionByName(_divided(cut.where(F.col("n") > CROWDED), length))
     # Overlapping and touching spans become one: a new one begins where no earlier one reaches.
     of_text = Window.partitionBy("id", "mark").orderBy("begin", "end")
     reached = F.max("end").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
