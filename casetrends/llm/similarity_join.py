@@ -14,6 +14,7 @@ are compared as well, so the components are those of the complete link graph.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -144,6 +145,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, ngram: int, cells, percent: int
     return stores.unionByName(probes).groupBy("a", "block").applyInPandas(_tree_search(percent), f"a {kind}, b {kind}")
 
 
+def _can_match(n_a: str, pos_a: str, n_b: str, pos_b: str, percent: int) -> str:
+    """Whether sets of these sizes can still be similar enough when a shared n-gram, their first, stands at these places."""
+    return f"least({n_a} - {pos_a}, {n_b} - {pos_b}) * {100 + percent} >= {percent} * ({n_a} + {n_b})"
+
+
 def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents that are linked, directly or through others, by similar word n-gram sets.
 
@@ -174,10 +180,14 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prefixes = _ordered_sets(docs, ngram, cells, percent).where("n > 0")
     prefixes = prefixes.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
     entries = stored(prefixes.select("id", "n", F.posexplode("grams").alias("pos", "gram")), "ngram-prefixes")
-    hubs = entries.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    shared = stored(entries.join(hubs.select("gram", "hub"), "gram"), "ngram-shared")
-
-    first_pairs = stored(shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "ngram-pairs")
+    # An n-gram's first document of about the same size stands for the others of that size.
+    entries = entries.withColumn("band", F.floor(F.log("n") / math.log(100 / min(percent, 99))))
+    hubs = entries.groupBy("gram").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least <> last")
+    shared = stored(entries.join(hubs.select("gram"), "gram"), "ngram-shared")
+
+    hubs = shared.groupBy("gram", "band").agg(F.min(F.struct("id", "n", "pos")).alias("hub"))
+    met = shared.join(hubs, ["gram", "band"]).where("id <> hub.id").where(_can_match("hub.n", "hub.pos", "n", "pos", percent))
+    first_pairs = stored(met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "ngram-pairs")
     links = stored(_verified(first_pairs, docs, ngram, cells, percent), "ngram-links")
     label = connected_components(links)
 
@@ -187,7 +197,7 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     main = placed.groupBy("gram", "comp").count().groupBy("gram").agg(F.max_by("comp", F.struct("count", "comp")).alias("main"), F.count("*").alias("comps"))
     apart = placed.join(main.where("comps > 1"), "gram").select("gram", "main", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "pos", "comp")]).where("comp_a <> main")
     rest = apart.join(placed, "gram").where("comp_a <> comp")
-    rest = rest.where(f"least(n_a - pos_a, n - pos) * {100 + percent} >= {percent} * (n_a + n)")
+    rest = rest.where(_can_match("n_a", "pos_a", "n", "pos", percent))
     rest = rest.select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct()
     rest = stored(rest.join(first_pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-pairs")
     links = links.unionByName(_verified(rest, docs, ngram, cells, percent))
