@@ -46,13 +46,16 @@ def report_folder_date(path: str = "path"):
     return snapshot_date(F.regexp_extract(F.col(path), r"([^/]*)/[^/]*$", 1))
 
 
-def latest_report_folder(series: DataFrame) -> DataFrame:
-    """Rows whose file lies in a folder of the newest folder date, over all batches."""
-    dated = series.withColumn("__folder", report_folder_date())
-    newest = dated.agg(F.max("__folder")).first()[0]
+def latest_report_folder(series: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows whose file lies in a folder of the newest folder date, over all batches.
+
+    ``lines`` are the raw lines of all exports: a newest folder whose files hold
+    only headers has no series rows, and then neither has the result.
+    """
+    newest = lines.agg(F.max(report_folder_date())).first()[0]
     if newest is None:
         return series.where(F.lit(False))
-    return dated.where(F.col("__folder") == F.lit(newest)).drop("__folder")
+    return series.where(report_folder_date() == F.lit(newest))
 
 
 def cohort_of_file(path: str = "path"):

@@ -53,11 +53,6 @@ def cohort_series(df: DataFrame, state: int | None = DEFAULT_STATE, by: Sequence
     return daily_count(rows.withColumn("cohort", cohort_column(cohorts)), by=(*by, STATE_COL, "cohort"))
 
 
-def cohort_count(df: DataFrame, codes: Sequence[int], state: int = DEFAULT_STATE) -> DataFrame:
-    """One cohort's series of one state: ``FECHA_INGRESO, n_cases``."""
-    return daily_count(filter_cohort(df, codes, state))
-
-
 def rolling_mean(df: DataFrame, value_col: str = "n_cases", order_col: str = DATE_COL, size: int = 7, by: Sequence[str] = ()) -> DataFrame:
     """Adds ``rolling_mean``: the mean of the current and ``size - 1`` preceding rows.
 

@@ -28,10 +28,11 @@ def newest_value(df: DataFrame, col: str):
 
 def latest_snapshot(df: DataFrame, order_col: str = SNAPSHOT_COL) -> DataFrame:
     """Rows whose ``order_col`` is the greatest in the table; an empty table stays empty."""
-    newest = newest_value(df, order_col)
+    # As text, the value does not pass through the time zone of this machine.
+    newest = df.agg(F.max(order_col).cast("string")).first()[0]
     if newest is None:
         return df.where(F.lit(False))
-    return df.where(F.col(order_col) == F.lit(newest))
+    return df.where(F.col(order_col) == F.lit(newest).cast(df.schema[order_col].dataType))
 
 
 def newest_case_snapshot(cases: DataFrame, source_col: str = "source_file"):

@@ -32,7 +32,7 @@ def exported_rolling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported series of the newest report folder only."""
-    return latest_report_folder(exported_series(spark, tables_dir))
+    return latest_report_folder(exported_series(spark, tables_dir), table(spark, tables_dir, "report_lines"))
 
 
 def newest_report_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ FROM s WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN 6 PRECEDING
 _FOLDER = "CAST(try_strptime(regexp_extract(path, '([^/]*)/[^/]*$', 1), '%y%m%d') AS DATE)"
 
 NEWEST_REPORT_SERIES_SQL = f"""WITH s AS ({EXPORTED_SERIES_SQL})
-SELECT * FROM s WHERE {_FOLDER} = (SELECT max({_FOLDER}) FROM s)"""
+SELECT * FROM s WHERE {_FOLDER} = (SELECT max({_FOLDER}) FROM report_lines)"""
 
 NEWEST_REPORT_TRENDS_SQL = f"""WITH s AS ({NEWEST_REPORT_SERIES_SQL})
 SELECT path,

@@ -108,10 +108,10 @@ def positivity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each release revised the counts of the one before it.
 
-    For every state, cohort and admission day present in a snapshot: its count,
-    the count the previous snapshot gave the same day (null when that snapshot
-    had no row for it) and the change. The window runs over the aggregated
-    series, one row per snapshot and day, partitioned by state, cohort and day.
+    For every state, cohort and admission day that a snapshot or the one before
+    it shows: the counts of both (null where one has no row for the day) and the
+    change. The first release revises nothing, so its ``revision`` is null. Both
+    counts meet in one aggregate over the daily series.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -119,15 +119,31 @@ def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = cohort_series_by_snapshot(spark, tables_dir).where(F.col(SNAPSHOT_COL).isNotNull())
     # One row per release: bounded by the number of publication days, so the
     # unpartitioned window and the broadcast stay small however large the data.
+    by_date = Window.orderBy(SNAPSHOT_COL)
     snaps = s.select(SNAPSHOT_COL).distinct()
-    w_snap = Window.orderBy(SNAPSHOT_COL)
-    prev_snap = snaps.select(SNAPSHOT_COL, F.lag(SNAPSHOT_COL).over(w_snap).alias("previous_snapshot"))
-    keyed = s.join(F.broadcast(prev_snap), SNAPSHOT_COL)
-    earlier = s.select(
-        F.col(SNAPSHOT_COL).alias("previous_snapshot"), STATE_COL, "cohort", DATE_COL, F.col("n_cases").alias("previous_n_cases")
+    snaps = snaps.select(
+        SNAPSHOT_COL,
+        F.lag(SNAPSHOT_COL).over(by_date).alias("previous_snapshot"),
+        F.lead(SNAPSHOT_COL).over(by_date).alias("next_snapshot"),
+    )
+    nothing = F.lit(None).cast("bigint")
+    both = s.join(F.broadcast(snaps), SNAPSHOT_COL).select(
+        F.explode(
+            F.array(
+                F.struct(SNAPSHOT_COL, "n_cases", nothing.alias("previous_n_cases")),
+                F.struct(F.col("next_snapshot").alias(SNAPSHOT_COL), nothing.alias("n_cases"), F.col("n_cases").alias("previous_n_cases")),
+            )
+        ).alias("c"),
+        STATE_COL,
+        "cohort",
+        DATE_COL,
     )
-    out = keyed.join(earlier, ["previous_snapshot", STATE_COL, "cohort", DATE_COL], "left")
-    return out.select(
+    counts = both.select("c.*", STATE_COL, "cohort", DATE_COL).where(F.col(SNAPSHOT_COL).isNotNull())
+    counts = counts.groupBy(SNAPSHOT_COL, STATE_COL, "cohort", DATE_COL).agg(
+        F.max("n_cases").alias("n_cases"), F.max("previous_n_cases").alias("previous_n_cases")
+    )
+    change = F.coalesce("n_cases", F.lit(0)) - F.coalesce("previous_n_cases", F.lit(0))
+    return counts.join(F.broadcast(snaps), SNAPSHOT_COL).select(
         SNAPSHOT_COL,
         "previous_snapshot",
         STATE_COL,
@@ -135,7 +151,7 @@ def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         DATE_COL,
         "n_cases",
         "previous_n_cases",
-        (F.col("n_cases") - F.coalesce("previous_n_cases", F.lit(0))).alias("revision"),
+        F.when(F.col("previous_snapshot").isNotNull(), change).alias("revision"),
     )
 
 
@@ -148,8 +164,10 @@ def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     release that shows a day counts as a change. A day whose count changed in
     the newest release is still open. Per state and cohort: ``n_days`` days
     seen, ``n_open_days`` of them still open, and the median, 90th percentile
-    and maximum number of days from admission to the settling release over the
-    settled days (exact percentiles, linearly interpolated).
+    and maximum number of days from admission to the settling release (exact
+    percentiles, linearly interpolated). Days that never changed after the first
+    release may have settled any time before it: they are counted in
+    ``n_settled_before`` and left out of the lags.
 
     Plan: the aggregated series (one row per release and day) is windowed by
     state, cohort and day, then reduced on the same keys, so that step needs no
@@ -196,11 +214,13 @@ def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         STATE_COL,
         "cohort",
         (F.col("idx") >= F.col("n_snapshots")).alias("is_open"),
-        F.when(F.col("idx") < F.col("n_snapshots"), F.datediff("settled_on", DATE_COL)).alias("lag_days"),
+        F.col("idx"),
+        F.when((F.col("idx") > 1) & (F.col("idx") < F.col("n_snapshots")), F.datediff("settled_on", DATE_COL)).alias("lag_days"),
     )
     return per_day.groupBy(STATE_COL, "cohort").agg(
         F.count("*").alias("n_days"),
         F.count(F.when(F.col("is_open"), True)).alias("n_open_days"),
+        F.count(F.when((F.col("idx") == 1) & ~F.col("is_open"), True)).alias("n_settled_before"),
         F.percentile("lag_days", 0.5).alias("median_settle_days"),
         F.percentile("lag_days", 0.9).alias("p90_settle_days"),
         F.max("lag_days").alias("max_settle_days"),
@@ -334,12 +354,16 @@ CONFIRMED_STATE_ROWS_SQL = "SELECT * FROM case_records WHERE ENTIDAD_UM = 9 AND
 SNAPSHOT_REVISIONS_SQL = f"""WITH s AS ({COHORT_SERIES_BY_SNAPSHOT_SQL}),
 s2 AS (SELECT * FROM s WHERE snapshot_date IS NOT NULL),
 snaps AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_snapshot
-          FROM (SELECT DISTINCT snapshot_date FROM s2))
-SELECT s2.snapshot_date, p.previous_snapshot, s2.ENTIDAD_UM, s2.cohort, s2.FECHA_INGRESO, s2.n_cases,
-       e.n_cases AS previous_n_cases, s2.n_cases - coalesce(e.n_cases, 0) AS revision
-FROM s2 JOIN snaps p USING (snapshot_date)
-LEFT JOIN s2 e ON e.snapshot_date = p.previous_snapshot AND e.ENTIDAD_UM = s2.ENTIDAD_UM
-             AND e.cohort = s2.cohort AND e.FECHA_INGRESO = s2.FECHA_INGRESO"""
+          FROM (SELECT DISTINCT snapshot_date FROM s2)),
+earlier AS (SELECT p.snapshot_date, s2.* EXCLUDE (snapshot_date)
+            FROM s2 JOIN snaps p ON p.previous_snapshot = s2.snapshot_date)
+SELECT p.snapshot_date, p.previous_snapshot, coalesce(s2.ENTIDAD_UM, e.ENTIDAD_UM) AS ENTIDAD_UM,
+       coalesce(s2.cohort, e.cohort) AS cohort, coalesce(s2.FECHA_INGRESO, e.FECHA_INGRESO) AS FECHA_INGRESO,
+       s2.n_cases, e.n_cases AS previous_n_cases,
+       CASE WHEN p.previous_snapshot IS NOT NULL THEN coalesce(s2.n_cases, 0) - coalesce(e.n_cases, 0) END AS revision
+FROM s2 FULL JOIN earlier e ON e.snapshot_date = s2.snapshot_date AND e.cohort = s2.cohort
+     AND e.ENTIDAD_UM IS NOT DISTINCT FROM s2.ENTIDAD_UM AND e.FECHA_INGRESO IS NOT DISTINCT FROM s2.FECHA_INGRESO
+JOIN snaps p ON p.snapshot_date = coalesce(s2.snapshot_date, e.snapshot_date)"""
 
 REVISION_LAG_SQL = f"""WITH s AS ({COHORT_SERIES_BY_SNAPSHOT_SQL}),
 s2 AS (SELECT * FROM s WHERE snapshot_date IS NOT NULL),
@@ -362,10 +386,11 @@ settle AS (SELECT ENTIDAD_UM, cohort, FECHA_INGRESO, max(change_idx) AS idx, max
            FROM changes GROUP BY ALL),
 per_day AS (
   SELECT t.ENTIDAD_UM, t.cohort, t.idx >= t.n_snapshots AS is_open,
-         CASE WHEN t.idx < t.n_snapshots THEN datediff('day', t.FECHA_INGRESO, p.snapshot_date) END AS lag_days
+         t.idx, CASE WHEN t.idx > 1 AND t.idx < t.n_snapshots THEN datediff('day', t.FECHA_INGRESO, p.snapshot_date) END AS lag_days
   FROM settle t LEFT JOIN snaps p ON p.idx = t.idx
 )
 SELECT ENTIDAD_UM, cohort, count(*) AS n_days, count(*) FILTER (WHERE is_open) AS n_open_days,
+       count(*) FILTER (WHERE idx = 1 AND NOT is_open) AS n_settled_before,
        quantile_cont(lag_days, 0.5) AS median_settle_days, quantile_cont(lag_days, 0.9) AS p90_settle_days,
        max(lag_days) AS max_settle_days
 FROM per_day GROUP BY ALL"""

@@ -40,8 +40,9 @@ ZIP_LINE_SCHEMA = T.StructType(
 
 
 # What reading a damaged member raises: bad CRC or header, corrupt deflate data
-# (zlib), or a method or encryption this reader cannot handle.
-_DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, NotImplementedError, RuntimeError, OSError, EOFError, ValueError)
+# (zlib), or a method or encryption this reader cannot handle. An error of the
+# storage is none of these: it fails the task, so that the read is repeated.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, NotImplementedError, RuntimeError, EOFError, ValueError)
 
 
 def _member_ok(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
@@ -76,11 +77,7 @@ def _unpack(batches):
         for uri, rel in zip(pdf["uri"], pdf["rel"]):
             folder = rel.rsplit("/", 1)[0] + "/" if "/" in rel else ""
             fs, p = filesystem_for(uri)
-            try:
-                f = fs.open_input_file(p)
-            except OSError:
-                continue
-            with f:
+            with fs.open_input_file(p) as f:
                 try:
                     zf = zipfile.ZipFile(f)
                 except _DAMAGED:

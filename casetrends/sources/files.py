@@ -5,8 +5,7 @@ row); each task then opens one file from storage by path and streams it in
 blocks, splitting lines with ``bytes.split`` and emitting numbered chunks, so
 neither the file's size nor the task's memory limits how large a case file may
 be. The lines are then rebalanced, so parsing one large file is spread over
-many tasks. :func:`file_lines` does the same split with JVM expressions for
-contents already loaded by ``binaryFile``, which suits small files.
+many tasks.
 
 Writing: the lines of each file are brought together by a shuffle on the file
 name, sorted within their partition and streamed to storage by a pandas task
@@ -192,16 +191,6 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", recur
     return listed_file_lines(listing, path)
 
 
-def file_lines(files: DataFrame, path_col: str = "path") -> DataFrame:
-    """Splits ``binaryFile`` rows into numbered lines; a final newline adds no line."""
-    text = F.regexp_replace(F.decode(F.col("content"), "ISO-8859-1"), r"\n\z", "")
-    return (
-        files.select(F.col(path_col).alias("path"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-        .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-        .hint("rebalance")
-    )
-
-
 def _write_partition(root: str, encoding: str):
     def write(batches):
         fs, base = filesystem_for(root)

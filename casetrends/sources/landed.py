@@ -40,25 +40,6 @@ _POS = {c: f"__pos_{i}" for i, c in enumerate(CASE_COLUMNS)}
 _RAW = {c: f"__raw_{i}" for i, c in enumerate(CASE_COLUMNS)}
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """``lines`` spread over the cluster's parallelism when they arrive in fewer partitions.
-
-    A small table or one large file that cannot be split is scanned by one or a
-    few tasks; binding and typing its lines is then worth a round-robin shuffle.
-    Input already split into at least as many partitions is left as it is, so
-    a large table adds no shuffle.
-    """
-    plan = lines._jdf.queryExecution().executedPlan()
-    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        # The lines already pass through a shuffle (a rebalance after reading
-        # files by path); counting partitions here would run it.
-        return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target)
-
-
 def case_file_lines(lines: DataFrame) -> DataFrame:
     """``(path, line_no, text)`` of the case files: decoded, CR dropped, empty lines skipped."""
     line = F.col("line")
@@ -73,8 +54,8 @@ def case_file_lines(lines: DataFrame) -> DataFrame:
 
 
 def _header_names(text: Column) -> Column:
-    """Header fields: split on commas, enclosing quotes removed."""
-    unquoted = F.transform(F.split(text, ","), lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
+    """Header fields: split on commas outside double quotes, enclosing quotes removed."""
+    unquoted = F.transform(F.split(text, r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'), lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
     return F.transform(unquoted, lambda x: F.replace(x, F.lit('""'), F.lit('"')))
 
 
@@ -109,7 +90,7 @@ class BoundLines:
     """
 
     def __init__(self, lines: DataFrame, shape: tuple[int, int] | None = None):
-        case_lines = case_file_lines(spread(lines))
+        case_lines = case_file_lines(lines)
         self.headers = headers(case_lines)
         if shape is None:
             # One small job over the header lines: the widest header and the file count.

@@ -37,6 +37,8 @@ def landed_file_stream(spark: SparkSession, landing_root: str, glob: str, max_fi
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
+        # Copied or unpacked files keep old modification times and must still be taken up.
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
