@@ -20,7 +20,9 @@ from casetrends.operators.sizing import broadcast_if_small
 def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
     """Every line of enough words: its place, its words with variable fields masked, and its leaf in the tree."""
     lines = docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    masked = F.split(F.regexp_replace(F.trim(F.regexp_replace("raw", r"[ \t\r\f\x0B]+", " ")), r"[^ ]*[0-9][^ ]*", "<*>"), " ")
+    words = F.split(F.btrim("raw", F.lit(" \t\r\f\v")), r"[ \t\r\f\x0B]+")
+    fields = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    masked = F.when(F.col("raw").rlike("[0-9]"), fields).otherwise(words)  # few lines have any
     lines = lines.select("id", "line", masked.alias("words")).where(F.size("words") >= min_words)
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
 
