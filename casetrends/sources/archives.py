@@ -6,8 +6,8 @@ so an archive never travels through Spark as one binary value and its size is
 not limited by a row. A member is read twice as a stream: once to the end,
 which makes ``zipfile`` check its CRC, and once to emit its lines in chunks. An
 invalid member (bad CRC, damaged data, unsupported compression) or an archive
-that is not a ZIP therefore yields no rows at all, and memory stays bounded by
-one chunk of lines. The lines are then rebalanced, so the parsing of one large
+that is not a ZIP therefore yields no lines at all, only a mark where the caller
+asks for it, and memory stays bounded by one chunk of lines. The lines are then rebalanced, so the parsing of one large
 member is spread over many tasks.
 
 A member's lines are reported under ``<archive folder>/<member name>``, the path
@@ -72,7 +72,12 @@ def _member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo, path: str):
         yield pd.DataFrame({"path": paths, "line_no": nos, "line": lines})
 
 
+def _damage_mark(path: str) -> pd.DataFrame:
+    return pd.DataFrame({"path": [path], "line_no": [0], "line": [None]})
+
+
 def _unpack(batches):
+    """Lines of every member; one that can't be read, or a whole archive, is marked by a null line 0."""
     for pdf in batches:
         for uri, rel in zip(pdf["uri"], pdf["rel"]):
             folder = rel.rsplit("/", 1)[0] + "/" if "/" in rel else ""
@@ -81,20 +86,25 @@ def _unpack(batches):
                 try:
                     zf = zipfile.ZipFile(f)
                 except _DAMAGED:
+                    yield _damage_mark(rel)
                     continue
                 with zf:
                     for info in zf.infolist():
-                        if info.is_dir() or not _member_ok(zf, info):
+                        if info.is_dir():
+                            continue
+                        if not _member_ok(zf, info):
+                            yield _damage_mark(folder + info.filename)
                             continue
                         yield from _member_lines(zf, info, folder + info.filename)
 
 
-def archive_lines(archives: DataFrame, root: str) -> DataFrame:
+def archive_lines(archives: DataFrame, root: str, marks: bool = False) -> DataFrame:
     """``path, line_no, line`` of every member of the archives listed in ``archives``.
 
     ``archives`` has the ``path`` column of a ``binaryFile`` listing under
     ``root``; its ``content`` is never read. ``line`` is the member's raw bytes
-    without the newline.
+    without the newline. With ``marks``, a member or archive that can't be read
+    has one row with line number 0 and no line.
     """
     from casetrends.session import ship_package
 
@@ -103,7 +113,8 @@ def archive_lines(archives: DataFrame, root: str) -> DataFrame:
     # One task per archive: a fixed count keeps adaptive execution from packing
     # the tiny path rows, and with them every archive, into one task.
     n = max(listed.count(), 1)
-    return listed.repartition(n, F.col("uri")).mapInPandas(_unpack, ZIP_LINE_SCHEMA).hint("rebalance")
+    lines = listed.repartition(n, F.col("uri")).mapInPandas(_unpack, ZIP_LINE_SCHEMA)
+    return (lines if marks else lines.where("line_no > 0")).hint("rebalance")
 
 
 def list_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:

@@ -162,6 +162,13 @@ class BoundLines:
         by_lines = self.rows.where(~F.col("__line_ok")).select("path").distinct()
         return by_header.unionByName(by_lines).distinct()
 
+    def checked_files(self) -> DataFrame:
+        """One row per case file: ``path, snapshot_date, refused`` and ``n_rows``, the data lines it yields."""
+        lines = self.rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("__line_ok").alias("ok"))
+        refused = (F.size("missing") > 0) | ~F.coalesce("ok", F.lit(True))
+        files = self.headers.join(lines, "path", "left").select("path", "snapshot_date", refused.alias("refused"), F.coalesce("n", F.lit(0)).alias("n"))
+        return files.select("path", "snapshot_date", "refused", F.when(F.col("refused"), 0).otherwise(F.col("n")).cast("bigint").alias("n_rows"))
+
     def valid_rows(self) -> DataFrame:
         """Bound lines of the valid case files only."""
         return self.rows.join(self._maybe_broadcast(self.refused_files()), "path", "left_anti")

@@ -16,7 +16,9 @@ same partitions again, with dynamic partition overwrite, instead of adding rows.
 
 The ledger is the commit record and is written last: readers take only the loads
 it lists. A load whose data write did not complete is never read and is written
-again in full by the next run; files already in the ledger are left untouched.
+again in full by the next run; files already stored are left untouched. A refused
+file that is sent again under its path is stored once it is valid. A file whose
+six digits are no date belongs to the snapshot with a null date.
 
 Before writing, rows are rebalanced on their partition keys; adaptive execution
 then splits a state that holds a third of the rows into several tasks and packs
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casetrends.functions.names import snapshot_date, snapshot_id
 from casetrends.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from casetrends.session import WIDE_PLAN_SETTINGS, checkpoint_root, sql_conf
 from casetrends.schema import CASE_COLUMNS, CASE_SCHEMA, SNAPSHOT_COL, STATE_COL
@@ -112,8 +115,8 @@ class IngestResult:
     """What one ingest run did: the loads it wrote, the snapshots it left as they
     were, and the number of refused files among the new ones."""
 
-    written: list[tuple[dt.date, str]]
-    skipped: list[dt.date]
+    written: list[tuple[dt.date | None, str]]
+    skipped: list[dt.date | None]
     refused_files: int
 
 
@@ -122,6 +125,8 @@ _LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("refused", T.BooleanType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
         T.StructField(SNAPSHOT_COL, T.DateType()),
         T.StructField(LOAD_COL, T.StringType()),
     ]
@@ -136,7 +141,14 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def committed_loads(root: str) -> list[tuple[dt.date, str]]:
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _day_order(day: dt.date | None) -> dt.date:
+    return day or dt.date.min
+
+
+def committed_loads(root: str) -> list[tuple[dt.date | None, str]]:
     """``(snapshot_date, load)`` of every load whose ingest completed, oldest first.
 
     A ledger folder appears only when its write job commits, so listing the
@@ -147,20 +159,26 @@ def committed_loads(root: str) -> list[tuple[dt.date, str]]:
     for d in list_dirs(base):
         if not d.startswith(f"{SNAPSHOT_COL}="):
             continue
-        day = dt.date.fromisoformat(d.split("=", 1)[1])
+        day = d.split("=", 1)[1]
         for ld in list_dirs(f"{base}/{d}"):
             if ld.startswith(f"{LOAD_COL}="):
-                out.append((day, ld.split("=", 1)[1]))
-    return sorted(out)
+                out.append((None if day == _NO_DATE else dt.date.fromisoformat(day), ld.split("=", 1)[1]))
+    return sorted(out, key=lambda load: (_day_order(load[0]), load[1]))
 
 
 def committed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger of committed loads: ``path, refused, snapshot_date, load``."""
-    loads = committed_loads(root)
-    if not loads:
+    """The ledger of committed loads: ``path, refused, n_rows, loaded_at, snapshot_date, load``."""
+    base = f"{root.rstrip('/')}/files"
+    if not list_dirs(base):
         return spark.createDataFrame([], _LEDGER_SCHEMA)
-    df = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{root.rstrip('/')}/files")
-    return df.where(F.col(LOAD_COL).isin([ld for _, ld in loads]))
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(base)
+
+
+def stored_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Every case file the store has handled, with the load that did it last, when, and how many rows it stored."""
+    entry = F.struct("loaded_at", SNAPSHOT_COL, F.col(LOAD_COL).alias("load_id"), (~F.col("refused")).alias("accepted"), "n_rows")
+    files = committed_files(spark, root).groupBy("path").agg(F.max(entry).alias("e"))
+    return files.select(f"e.{SNAPSHOT_COL}", "e.load_id", "e.loaded_at", "path", "e.accepted", "e.n_rows")
 
 
 def publish_schema(schema: T.StructType, path: str, exclude: Sequence[str] = ()) -> None:
@@ -195,38 +213,40 @@ def load_ids(files: DataFrame) -> DataFrame:
     return files.groupBy(SNAPSHOT_COL).agg(F.concat(F.lit("l"), F.substring(F.sha2(names, 256), 1, 24)).alias(LOAD_COL))
 
 
-def ingest_lines(lines: DataFrame, root: str) -> IngestResult:
+def ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None = None) -> IngestResult:
     """Stores the case files among ``lines`` (``path, line_no, line``) under ``root``.
 
     Files are found, bound by header name, checked and typed as in
-    :mod:`casetrends.sources.landed`. Files already in the ledger are skipped;
-    the others are stored as one load per snapshot. Each refused file is
-    recorded with the column at fault and none of its rows is stored.
+    :mod:`casetrends.sources.landed`. Files already stored are skipped, and so are
+    refused ones that are still invalid; the others are stored as one load per
+    snapshot. Each refused file is recorded with the column at fault and none of
+    its rows is stored. ``damaged`` lists the ``path`` of files that could not be
+    read; they are recorded as refused.
 
     Validation is one pass over the lines that yields one row per file; that
     small table is checkpointed, and the write is a second pass that parses only
     the lines of new, accepted files.
     """
     with sql_conf(lines.sparkSession, WIDE_PLAN_SETTINGS):
-        return _ingest_lines(lines, root)
+        return _ingest_lines(lines, root, damaged)
 
 
-def _ingest_lines(lines: DataFrame, root: str) -> IngestResult:
+def _ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None) -> IngestResult:
     spark = lines.sparkSession
     root = root.rstrip("/")
     checkpoint_root(spark)
     bound = BoundLines(lines)
-    refused = bound.refused_files()
-    files = bound.headers.select("path", SNAPSHOT_COL).where(F.col(SNAPSHOT_COL).isNotNull())
-    files = files.join(refused.withColumn("refused", F.lit(True)), "path", "left").select(
-        SNAPSHOT_COL, "path", F.coalesce("refused", F.lit(False)).alias("refused")
-    )
-    if committed_loads(root):
-        known = committed_files(spark, root).select(SNAPSHOT_COL, "path")
-        new = files.join(broadcast_if_small(known), [SNAPSHOT_COL, "path"], "left_anti")
-    else:
-        new = files
-    new = new.join(load_ids(new), SNAPSHOT_COL).checkpoint(eager=True)
+    files = bound.checked_files()
+    if damaged is not None:
+        unread = damaged.select("path").distinct().join(files.select("path"), "path", "left_anti")
+        unread = unread.select("path", snapshot_date(snapshot_id("path")).alias(SNAPSHOT_COL), F.lit(True).alias("refused"), F.lit(0).cast("bigint").alias("n_rows"))
+        files = files.unionByName(unread)
+    known = committed_files(spark, root).groupBy("path").agg(F.min("refused").alias("was_refused"))
+    fresh = F.col("was_refused").isNull() | (F.col("was_refused") & ~F.col("refused"))
+    files = files.join(broadcast_if_small(known), "path", "left").withColumn("fresh", fresh).checkpoint(eager=True)
+    new = files.where("fresh").select("path", SNAPSHOT_COL, "refused", "n_rows")
+    ids = load_ids(new).withColumnRenamed(SNAPSHOT_COL, "_day")
+    new = new.join(ids, F.col(SNAPSHOT_COL).eqNullSafe(F.col("_day"))).drop("_day")
 
     # One small job: per snapshot, its new load and how many new files it accepts and refuses.
     summary = (
@@ -234,14 +254,13 @@ def _ingest_lines(lines: DataFrame, root: str) -> IngestResult:
         .agg(F.sum(F.when(~F.col("refused"), 1).otherwise(0)).alias("ok"), F.sum(F.col("refused").cast("int")).alias("bad"))
         .collect()
     )
-    loads = sorted((r[SNAPSHOT_COL], r[LOAD_COL]) for r in summary)
+    loads = sorted(((r[SNAPSHOT_COL], r[LOAD_COL]) for r in summary), key=lambda load: (_day_order(load[0]), load[1]))
     n_accepted = sum(int(r["ok"]) for r in summary)
     n_refused = sum(int(r["bad"]) for r in summary)
+    days = {r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()}
+    skipped = sorted(days - {d for d, _ in loads}, key=_day_order)
     if not loads:
-        skipped = sorted({r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()})
         return IngestResult([], skipped, 0)
-    new_dates = {d for d, _ in loads}
-    skipped = sorted({r[0] for r in files.select(SNAPSHOT_COL).distinct().collect()} - new_dates) if committed_loads(root) else []
 
     if n_accepted:
         accepted = new.where(~F.col("refused")).select("path", SNAPSHOT_COL, LOAD_COL)
@@ -256,9 +275,13 @@ def _ingest_lines(lines: DataFrame, root: str) -> IngestResult:
         bad_paths = F.broadcast(bad_paths) if n_refused <= BROADCAST_MAX_ROWS else bad_paths
         subset = lines.join(bad_paths.select("path"), "path", "left_semi")
         bad = BoundLines(subset, shape=(bound.width, n_refused)).problems()
+        if damaged is not None:
+            unread = "path", "0L AS line_no", "CAST(NULL AS STRING) AS column_name", "CAST(NULL AS STRING) AS value", "'damaged' AS problem"
+            bad = bad.unionByName(damaged.distinct().selectExpr(*unread))
         _write_by(bad.join(bad_paths, "path"), f"{root}/refused", (SNAPSHOT_COL, LOAD_COL))
     # The ledger is written last: its folders commit the loads above.
-    _write_by(new.select("path", "refused", SNAPSHOT_COL, LOAD_COL).repartition(SNAPSHOT_COL), f"{root}/files", (SNAPSHOT_COL, LOAD_COL))
+    ledger = new.withColumn("loaded_at", F.current_timestamp()).select(*_LEDGER_SCHEMA.names)
+    _write_by(ledger.repartition(SNAPSHOT_COL), f"{root}/files", (SNAPSHOT_COL, LOAD_COL))
     return IngestResult(loads, skipped, n_refused)
 
 
@@ -270,24 +293,24 @@ def read_store(spark: SparkSession, root: str, snapshots: Sequence[dt.date] | No
     is opened; the schema is given, so nothing is inferred from the files.
     """
     root = root.rstrip("/")
-    loads = committed_loads(root)
-    if snapshots is not None:
-        loads = [(d, ld) for d, ld in loads if d in set(snapshots)]
-    if not loads:
+    if not list_dirs(f"{root}/cases"):
         return spark.createDataFrame([], T.StructType(CASE_SCHEMA.fields + [T.StructField(SNAPSHOT_COL, T.DateType())]))
     df = spark.read.schema(STORED_SCHEMA).parquet(f"{root}/cases")
-    df = df.where(F.col(SNAPSHOT_COL).isin(sorted({d for d, _ in loads})) & F.col(LOAD_COL).isin([ld for _, ld in loads]))
+    loads = committed_files(spark, root)
+    if snapshots is not None:
+        df, loads = (x.where(F.col(SNAPSHOT_COL).isin(list(snapshots))) for x in (df, loads))
     if state is not None:
         df = df.where(F.col(STATE_COL) == F.lit(state))
-    return df.select(*CASE_COLUMNS, SNAPSHOT_COL)
+    return df.join(broadcast_if_small(loads.select(LOAD_COL).distinct()), LOAD_COL, "left_semi").select(*CASE_COLUMNS, SNAPSHOT_COL)
 
 
 def read_refusals(spark: SparkSession, root: str) -> DataFrame:
-    """Problems of every refused file of the committed loads:
+    """Problems of every refused file of the committed loads that has not been stored since:
     ``path, line_no, column_name, value, problem, snapshot_date``."""
     schema = "path string, line_no bigint, column_name string, value string, problem string, snapshot_date date, load string"
-    loads = [ld for _, ld in committed_loads(root)]
     base = f"{root.rstrip('/')}/refused"
-    if not loads or not list_dirs(base):
+    if not list_dirs(base):
         return spark.createDataFrame([], schema).drop(LOAD_COL)
-    return spark.read.schema(schema).parquet(base).where(F.col(LOAD_COL).isin(loads)).drop(LOAD_COL)
+    files = committed_files(spark, root)
+    problems = spark.read.schema(schema).parquet(base).join(files.where("refused").select("path", LOAD_COL), ["path", LOAD_COL], "left_semi")
+    return problems.join(files.where("not refused").select("path"), "path", "left_anti").drop(LOAD_COL)

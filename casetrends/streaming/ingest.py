@@ -64,7 +64,7 @@ def persisted(df: DataFrame):
 def batch_lines(batch: DataFrame, landing_root: str, archives: bool) -> DataFrame:
     """``path, line_no, line`` of the files of one micro-batch, paths relative to the landing root."""
     if archives:
-        return archive_lines(batch.select("path"), landing_root)
+        return archive_lines(batch.select("path"), landing_root, marks=True)
     return listed_file_lines(batch.select("path"), landing_root)
 
 
@@ -90,7 +90,8 @@ def start_ingest_stream(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch_lines(batch, landing_root, archives)) as lines:
-            result = ingest_lines(lines, store_root)
+            damaged = lines.where("line_no = 0").select("path") if archives else None
+            result = ingest_lines(lines, store_root, damaged)
         if on_batch is not None:
             on_batch(result, batch_id)
 

@@ -17,6 +17,7 @@ from casetrends.sources.store import (
     read_refusals,
     read_schema_sidecar,
     read_store,
+    stored_loads,
     write_partitioned,
 )
 from builders import bag
@@ -112,3 +113,35 @@ def test_refusal_record_summarises_the_problems_of_refused_files(spark, odd_dir)
         n, first = want.get(k, (0, r["line_no"]))
         want[k] = (n + 1, min(first, r["line_no"]))
     assert got == want
+
+
+def test_a_corrected_file_is_stored_and_an_impossible_date_refuses_nothing(spark, tmp_path):
+    root = str(tmp_path / "store")
+    files = {**_files(), "l1/219999COVID19MEXICO.csv": csv_lines([case_row(EDAD=70)])}
+    ingest_lines(lines_frame(spark, files), root)
+    assert [r["EDAD"] for r in read_store(spark, root).where("snapshot_date is null").collect()] == [70]
+    ledger = {r["path"]: r for r in stored_loads(spark, root).collect()}
+    assert {p: (r["accepted"], r["n_rows"]) for p, r in ledger.items()} == {
+        "l1/210301COVID19MEXICO.csv": (True, 3),
+        "l2/210301COVID19MEXICO.csv": (True, 1),
+        "l1/210302COVID19MEXICO.csv": (False, 0),
+        "l1/219999COVID19MEXICO.csv": (True, 1),
+    }
+    assert ingest_lines(lines_frame(spark, files), root).written == []
+
+    files["l1/210302COVID19MEXICO.csv"] = csv_lines([case_row(ENTIDAD_UM=15), case_row(ENTIDAD_UM=15)])
+    assert [d for d, _ in ingest_lines(lines_frame(spark, files), root).written] == [dt.date(2021, 3, 2)]
+    assert bag(read_store(spark, root).collect()) == bag(_expected(spark, files))
+    assert read_refusals(spark, root).count() == 0
+    again = {r["path"]: r for r in stored_loads(spark, root).collect()}
+    assert (again["l1/210302COVID19MEXICO.csv"]["accepted"], again["l1/210302COVID19MEXICO.csv"]["n_rows"]) == (True, 2)
+    assert all(again[p] == r for p, r in ledger.items() if r["accepted"])
+
+
+def test_files_that_cannot_be_read_are_recorded_as_refused(spark, tmp_path):
+    root = str(tmp_path / "store")
+    damaged = spark.createDataFrame([("l9/210303COVID19MEXICO.csv",), ("l9/pack.zip",)], "path string")
+    assert ingest_lines(lines_frame(spark, _files()), root, damaged).refused_files == 3
+    unread = read_refusals(spark, root).where("problem = 'damaged'").collect()
+    assert {(r["path"], r["snapshot_date"]) for r in unread} == {("l9/210303COVID19MEXICO.csv", dt.date(2021, 3, 3)), ("l9/pack.zip", None)}
+    assert len(read_store(spark, root).collect()) == 4
