@@ -17,13 +17,18 @@ from casetrends.llm.scratch import stored
 from casetrends.operators.sizing import broadcast_if_small
 
 
+_SPACE = r" \t\r\f\x0B"
+
+
 def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
     """Every line of enough words: its place, its words with variable fields masked, and its leaf in the tree."""
     lines = docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    words = F.split(F.btrim("raw", F.lit(" \t\r\f\v")), r"[ \t\r\f\x0B]+")
+    # Looks at the line's first words only; a condition on the split words would split every line twice.
+    lines = lines.where(F.col("raw").rlike(f"^[{_SPACE}]*+(?:[^{_SPACE}]++[{_SPACE}]++){{{min_words - 1}}}[^{_SPACE}]"))
+    words = F.split(F.btrim("raw", F.lit(" \t\r\f\v")), f"[{_SPACE}]+")
     fields = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
     masked = F.when(F.col("raw").rlike("[0-9]"), fields).otherwise(words)  # few lines have any
-    lines = lines.select("id", "line", masked.alias("words")).where(F.size("words") >= min_words)
+    lines = lines.select("id", "line", masked.alias("words"))
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
 
 
@@ -40,10 +45,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leaves = places.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("form").alias("a"), F.max("form").alias("b"))
     leaves = stored(leaves.where("first < last").select("leaf", (F.col("a") != F.col("b")).alias("varied")), "line-leaves")
 
-    # One line for each distinct form of a varied leaf shows in which places its words differ.
+    # The places in which the words of a varied leaf's lines differ are its variable fields.
     varied = lines.join(broadcast_if_small(leaves.where("varied").select("leaf")), "leaf", "left_semi")
-    forms = varied.groupBy("leaf", F.xxhash64("words").alias("form")).agg(F.first("words").alias("words"))
-    fields = forms.select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at").agg((F.min("word") == F.max("word")).cast("int").alias("same"))
+    words = varied.select("leaf", F.posexplode("words").alias("at", "word")).select("leaf", "at", F.xxhash64("word").alias("word"))
+    fields = words.groupBy("leaf", "at").agg((F.min("word") == F.max("word")).cast("int").alias("same"))
     templates = fields.groupBy("leaf").agg((F.avg("same") >= agreement).alias("one"))
     leaves = stored(leaves.join(templates, "leaf", "left").select("leaf", F.coalesce("one", F.lit(True)).alias("one")), "line-templates")
 
