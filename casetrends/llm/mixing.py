@@ -23,8 +23,8 @@ from casetrends.operators.sizing import broadcast_if_small
 # Documents that settle their copies in one group, on average; groups are dealt by hash.
 GROUP = 24
 
-# Documents of each source, on average, that are settled last.
-WAITING = 48
+# Documents of each source, on average, that are settled last: enough to even out one that is far longer than most.
+WAITING = 256
 
 # Chance that ``s`` gains: the odds are such that every document keeps its expected number of copies.
 _PAIR_UP = """
@@ -38,7 +38,7 @@ aggregate(
       least(acc.rest.p, (1 - x.p) * x.w / acc.rest.w) as down,
       (pmod(xxhash64(acc.rest.unit, x.unit, {seed}), 1000000007) + 0.5D) / 1000000007 as u
     )),
-    z -> if(z.u * (z.up + z.down) < z.down,
+    z -> if({gains},
       if(z.up >= 1 - z.s.p,
         struct(named_struct('w', x.w, 'unit', x.unit, 'p', greatest(0D, x.p - z.up * z.s.w / x.w)) as rest, concat(acc.done, array(struct(z.s.unit as unit, 1 as taken))) as done),
         struct(named_struct('w', z.s.w, 'unit', z.s.unit, 'p', z.s.p + z.up) as rest, concat(acc.done, array(struct(x.unit as unit, 0 as taken))) as done)),
@@ -70,10 +70,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int
     return shared.select("source", "source_size", F.least(limit.cast("double"), F.coalesce(final * F.col("weight"), limit.cast("double"))).alias("target"))
 
 
-def _settled(units: DataFrame, seed: int) -> DataFrame:
+def _settled(units: DataFrame, seed: int, gains: str = "z.u * (z.up + z.down) < z.down") -> DataFrame:
     """Each group's settled documents (``done``) and the one that is left over (``rest``). The largest come first."""
     groups = units.groupBy("source", "groups", "part").agg(F.sort_array(F.collect_list(F.struct("w", "unit", "p")), asc=False).alias("members"))
-    return stored(groups.select("source", "groups", F.expr(_PAIR_UP.format(seed=seed)).alias("r")).select("source", "groups", "r.*"), "mixing-level")
+    return stored(groups.select("source", "groups", F.expr(_PAIR_UP.format(seed=seed, gains=gains)).alias("r")).select("source", "groups", "r.*"), "mixing-level")
 
 
 def _rounded(units: DataFrame, seed: int) -> DataFrame:
@@ -93,7 +93,8 @@ def _rounded(units: DataFrame, seed: int) -> DataFrame:
         done = _settled(done.select("source", "rest.*", groups.alias("groups"), F.pmod(F.xxhash64("unit", F.lit(seed)), groups).alias("part")), seed)
         settled = settled.unionByName(done.select(F.inline("done")))
     end = done.select("source", "rest.*").unionByName(units.where(waits).select("source", "w", "unit", "p"))
-    end = _settled(end.select("*", F.lit(1).alias("groups"), F.lit(0).alias("part")), seed + 1)
+    # By chance a large document could stay open to the end; here each one moves to its nearer side.
+    end = _settled(end.select("*", F.lit(1).alias("groups"), F.lit(0).alias("part")), seed + 1, gains="z.s.p >= 0.5")
     last = (F.col("rest.p") >= 0.5).cast("int")  # to the nearer side of the target
     return settled.unionByName(end.select(F.inline("done"))).unionByName(end.select("rest.unit", last.alias("taken")))
 
