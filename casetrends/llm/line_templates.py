@@ -2,15 +2,15 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 words, then by their leading words, where a word with a digit counts as a
-variable field. The lines of a leaf follow one template when most of their words
-agree; the places where they differ are its variable fields. A leaf of mixed
-lines has no template, and only lines that agree in all but their digits recur
-there. All work is in SQL functions.
+variable field. Two lines of a leaf follow one template when most of their words
+agree; the places where they differ are its variable fields. A leaf can hold any
+number of templates, and whether a line recurs depends on no line but those that
+it agrees with. All work is in SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrends.llm.scratch import stored
@@ -32,10 +32,43 @@ def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
 
 
+def _agreeing(pairs: DataFrame, forms: DataFrame, agreement: float) -> DataFrame:
+    """The forms of those ``pairs`` (form, other) that agree in enough words."""
+    words = forms.select("form", "words")
+    both = pairs.join(words, "form").join(words.select(F.col("form").alias("other"), F.col("words").alias("others")), "other")
+    return both.where(F.size(F.array_intersect("words", "others")) >= _needed(agreement)).select("form").distinct()
+
+
+def _needed(agreement: float) -> Column:
+    return F.ceil(F.size("words") * agreement - 1e-9)
+
+
+def _variants(forms: DataFrame, agreement: float) -> DataFrame:
+    """Each ``form`` that agrees in enough of its ``words`` with one that a document with a smaller id holds.
+
+    Two lines that agree in enough words share one of their rarest, so only lines that share one of these are compared:
+    first with the earliest such line, which settles the variants of a common template, and the others with all.
+    """
+    words = forms.select("form", F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    shared = words.join(counts, "word").groupBy("form").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("shared"))
+    # As many words as may differ, and one more; words that no other line has are the rarest.
+    rarest = F.size("shared") - _needed(agreement) + 1
+    shared = forms.join(shared, "form").select("form", "first", "shared", rarest.alias("rarest")).where("rarest > 0")
+    entries = stored(shared.select("form", "first", F.explode(F.expr("slice(shared, 1, rarest).word")).alias("word")), "line-words")
+
+    earliest = entries.groupBy("word").agg(F.min(F.struct("first", "form")).alias("earliest"), F.max("first").alias("last")).where("earliest.first < last")
+    pairs = entries.join(earliest, "word").where("earliest.first < first").select("form", F.col("earliest.form").alias("other")).distinct()
+    settled = stored(_agreeing(pairs, forms, agreement), "line-variants")
+    others = entries.select("word", F.col("form").alias("other"), F.col("first").alias("before"))
+    pairs = entries.join(broadcast_if_small(settled), "form", "left_anti").join(others, "word").where("before < first").select("form", "other").distinct()
+    return settled.unionByName(_agreeing(pairs, forms, agreement))
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3, agreement: float = 0.6, min_words: int = 4) -> DataFrame:
     """``docs`` without the lines whose template occurs in a document with a smaller id.
 
-    A leaf's lines follow one template when they agree in at least ``agreement`` of their words. Lines with fewer than
+    Two lines of a leaf follow one template when they agree in at least ``agreement`` of their words. Lines with fewer than
     ``min_words`` words are always kept, and so are repeats within one document. All columns are kept and
     ``n_lines_dropped`` is added. Null texts and rows without an id stay as they are. Rows that share an id are one document.
     """
@@ -45,17 +78,16 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leaves = places.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("form").alias("a"), F.max("form").alias("b"))
     leaves = stored(leaves.where("first < last").select("leaf", (F.col("a") != F.col("b")).alias("varied")), "line-leaves")
 
-    # The places in which the words of a varied leaf's lines differ are its variable fields.
+    # A word counts with its leaf and its place, so that lines agree in the words that both of them hold.
     varied = lines.join(broadcast_if_small(leaves.where("varied").select("leaf")), "leaf", "left_semi")
-    words = varied.select("leaf", F.posexplode("words").alias("at", "word")).select("leaf", "at", F.xxhash64("word").alias("word"))
-    fields = words.groupBy("leaf", "at").agg((F.min("word") == F.max("word")).cast("int").alias("same"))
-    templates = fields.groupBy("leaf").agg((F.avg("same") >= agreement).alias("one"))
-    leaves = stored(leaves.join(templates, "leaf", "left").select("leaf", F.coalesce("one", F.lit(True)).alias("one")), "line-templates")
-
-    recurring = places.join(broadcast_if_small(leaves), "leaf").select("id", "line", "leaf", F.when(F.col("one"), F.lit(0)).otherwise(F.col("form")).alias("form"))
-    recurring = stored(recurring, "line-recurring")
-    first = recurring.groupBy("leaf", "form").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    dropped = recurring.join(first, ["leaf", "form"]).where("id > first").groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+    placed = F.transform("words", lambda w, at: F.xxhash64("leaf", at, w))
+    forms = varied.select("id", F.xxhash64("words").alias("form"), placed.alias("words")).groupBy("form").agg(F.min("id").alias("first"), F.first("words").alias("words"))
+    variants = stored(_variants(stored(forms, "line-forms"), agreement), "line-variants")
+
+    recurring = stored(places.join(broadcast_if_small(leaves), "leaf", "left_semi").select("id", "line", "form"), "line-recurring")
+    first = recurring.groupBy("form").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    first = first.join(variants.withColumn("variant", F.lit(True)), "form", "left").where("variant or first < last").drop("last")
+    dropped = recurring.join(first, "form").where("variant or id > first").groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
     joined = docs.drop("n_lines_dropped").join(dropped, F.col(id_col) == F.col("_id"), "left")
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_lines", i)), "\n")
     text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(kept)
