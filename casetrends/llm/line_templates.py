@@ -2,10 +2,11 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 words, then by their leading words, where a word with a digit counts as a
-variable field. Two lines of a leaf follow one template when most of their words
-agree; the places where they differ are its variable fields. A leaf can hold any
-number of templates, and whether a line recurs depends on no line but those that
-it agrees with. All work is in SQL functions.
+variable field. All words of a very short line lead to its leaf. Two lines of a
+leaf follow one template when most of their words agree; the places where they
+differ are its variable fields. A leaf can hold any number of templates, and
+whether a line recurs depends on no line but those that it agrees with. All work
+is in SQL functions.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ _SPACE = r" \t\r\f\x0B"
 
 
 def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """Every line of enough words: its place, its words with variable fields masked, and its leaf in the tree."""
+    """Every line with words: its place, its words with variable fields masked, and its leaf in the tree.
+
+    The path of a line with fewer than ``min_words`` words is all of them, unmasked.
+    """
     lines = docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    # Looks at the line's first words only; a condition on the split words would split every line twice.
-    lines = lines.where(F.col("raw").rlike(f"^[{_SPACE}]*+(?:[^{_SPACE}]++[{_SPACE}]++){{{min_words - 1}}}[^{_SPACE}]"))
-    words = F.split(F.btrim("raw", F.lit(" \t\r\f\v")), f"[{_SPACE}]+")
-    fields = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
-    masked = F.when(F.col("raw").rlike("[0-9]"), fields).otherwise(words)  # few lines have any
+    lines = lines.where(F.col("raw").rlike(f"[^{_SPACE}]"))
+    lines = lines.select("id", "line", "raw", F.split(F.btrim("raw", F.lit(" \t\r\f\v")), f"[{_SPACE}]+").alias("words"))
+    fields = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    masked = F.when((F.size("words") >= min_words) & F.col("raw").rlike("[0-9]"), fields).otherwise(F.col("words"))  # few lines have any
     lines = lines.select("id", "line", masked.alias("words"))
-    return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
+    path = F.when(F.size("words") < min_words, F.col("words")).otherwise(F.slice("words", 1, depth))
+    return lines.withColumn("leaf", F.xxhash64(F.size("words"), path))
 
 
 def _agreeing(pairs: DataFrame, forms: DataFrame, agreement: float) -> DataFrame:
@@ -69,7 +73,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without the lines whose template occurs in a document with a smaller id.
 
     Two lines of a leaf follow one template when they agree in at least ``agreement`` of their words. Lines with fewer than
-    ``min_words`` words are always kept, and so are repeats within one document. All columns are kept and
+    ``min_words`` words recur only when equal. Blank lines and repeats within one document are kept. All columns are kept and
     ``n_lines_dropped`` is added. Null texts and rows without an id stay as they are. Rows that share an id are one document.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
