@@ -3,8 +3,8 @@
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 words, then by their leading words, where a word with a digit counts as a
 variable field. All words of a very short line lead to its leaf. Two lines of a
-leaf follow one template when most of their words agree; the places where they
-differ are its variable fields. A leaf can hold any number of templates, and
+leaf follow one template when most of their other words agree; the places where
+they differ are its variable fields. A leaf can hold any number of templates, and
 whether a line recurs depends on no line but those that it agrees with. All work
 is in SQL functions.
 """
@@ -72,8 +72,8 @@ def _variants(forms: DataFrame, agreement: float) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3, agreement: float = 0.6, min_words: int = 4) -> DataFrame:
     """``docs`` without the lines whose template occurs in a document with a smaller id.
 
-    Two lines of a leaf follow one template when they agree in at least ``agreement`` of their words. Lines with fewer than
-    ``min_words`` words recur only when equal. Blank lines and repeats within one document are kept. All columns are kept and
+    Two lines of a leaf follow one template when they agree in at least ``agreement`` of their words after the
+    first ``depth``. Lines with fewer than ``min_words`` words recur only when equal. Blank lines and repeats within one document are kept. All columns are kept and
     ``n_lines_dropped`` is added. Null texts and rows without an id stay as they are. Rows that share an id are one document.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -82,9 +82,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leaves = places.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("form").alias("a"), F.max("form").alias("b"))
     leaves = stored(leaves.where("first < last").select("leaf", (F.col("a") != F.col("b")).alias("varied")), "line-leaves")
 
+    # The leading words are the same in the whole leaf, so only those after them tell whether lines agree.
     # A word counts with its leaf and its place, so that lines agree in the words that both of them hold.
     varied = lines.join(broadcast_if_small(leaves.where("varied").select("leaf")), "leaf", "left_semi")
-    placed = F.transform("words", lambda w, at: F.xxhash64("leaf", at, w))
+    placed = F.transform(F.slice("words", depth + 1, F.size("words")), lambda w, at: F.xxhash64("leaf", at, w))
     forms = varied.select("id", F.xxhash64("words").alias("form"), placed.alias("words")).groupBy("form").agg(F.min("id").alias("first"), F.first("words").alias("words"))
     variants = stored(_variants(stored(forms, "line-forms"), agreement), "line-variants")
 
