@@ -122,7 +122,7 @@ def _ordered_sets(docs: DataFrame, ngram: int, cells, percent: int | None) -> Da
 
 def _tree_search(percent: int):
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        probes = group["b"].isna()
+        probes = group["probe"]
         others = group[~probes]
         tree = PrefixTree([np.asarray(g)[::-1] for g in others["grams"]])
         found = tree.similar(np.asarray(group.loc[probes, "grams"].iloc[0])[::-1], percent)
@@ -139,9 +139,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, ngram: int, cells, percent: int
     sets = stored(_ordered_sets(wanted, ngram, cells, None).dropDuplicates(["id"]).select("id", "grams"), "ngram-sets")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("blocks"))
     pairs = pairs.join(blocks, "a").select("a", "b", F.expr("pmod(xxhash64(b), blocks)").alias("block"))
-    stores = pairs.join(sets, pairs.b == sets.id).select("a", "block", "b", "grams")
+    stores = pairs.join(sets, pairs.b == sets.id).select("a", "block", "b", F.lit(False).alias("probe"), "grams")
     probes = pairs.select("a", "block").distinct().join(sets, F.col("a") == sets.id)
-    probes = probes.select("a", "block", F.lit(None).cast(kind).alias("b"), "grams")
+    # Without a null in b, pandas keeps large ids as they are.
+    probes = probes.select("a", "block", F.col("a").alias("b"), F.lit(True).alias("probe"), "grams")
     return stores.unionByName(probes).groupBy("a", "block").applyInPandas(_tree_search(percent), f"a {kind}, b {kind}")
 
 
