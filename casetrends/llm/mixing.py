@@ -30,7 +30,7 @@ WAITING = 256
 _PAIR_UP = """
 aggregate(
   slice(members, 2, size(members)),
-  struct(members[0] as rest, cast(array() as array<struct<unit:bigint,taken:int>>) as done),
+  struct(named_struct('w', members[0].w, 'unit', members[0].unit, 'p', members[0].p) as rest, cast(array() as array<struct<unit:bigint,taken:int>>) as done),
   (acc, x) -> transform(
     array(struct(
       acc.rest as s,
@@ -49,6 +49,11 @@ aggregate(
 )
 """
 
+_BY_ODDS = "z.u * (z.up + z.down) < z.down"
+
+# By odds as long as the documents that follow can still bring ``s`` to its nearer side, which is at most half of it away.
+_CLOSED_IN_TIME = f"if(x.room >= z.s.w / 2, {_BY_ODDS}, z.s.p >= 0.5)"
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int = 3) -> DataFrame:
     """``source``, ``source_size`` and ``target`` (words to take) of every source.
@@ -70,9 +75,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int
     return shared.select("source", "source_size", F.least(limit.cast("double"), F.coalesce(final * F.col("weight"), limit.cast("double"))).alias("target"))
 
 
-def _settled(units: DataFrame, seed: int, gains: str = "z.u * (z.up + z.down) < z.down") -> DataFrame:
+def _settled(units: DataFrame, seed: int, gains: str = _BY_ODDS) -> DataFrame:
     """Each group's settled documents (``done``) and the one that is left over (``rest``). The largest come first."""
-    groups = units.groupBy("source", "groups", "part").agg(F.sort_array(F.collect_list(F.struct("w", "unit", "p")), asc=False).alias("members"))
+    member = F.struct("w", "unit", "p", *[c for c in units.columns if c == "room"])
+    groups = units.groupBy("source", "groups", "part").agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
     return stored(groups.select("source", "groups", F.expr(_PAIR_UP.format(seed=seed, gains=gains)).alias("r")).select("source", "groups", "r.*"), "mixing-level")
 
 
@@ -93,8 +99,10 @@ def _rounded(units: DataFrame, seed: int) -> DataFrame:
         done = _settled(done.select("source", "rest.*", groups.alias("groups"), F.pmod(F.xxhash64("unit", F.lit(seed)), groups).alias("part")), seed)
         settled = settled.unionByName(done.select(F.inline("done")))
     end = done.select("source", "rest.*").unionByName(units.where(waits).select("source", "w", "unit", "p"))
-    # By chance a large document could stay open to the end; here each one moves to its nearer side.
-    end = _settled(end.select("*", F.lit(1).alias("groups"), F.lit(0).alias("part")), seed + 1, gains="z.s.p >= 0.5")
+    # By chance a large document could stay open to the end, so it moves to its nearer side once the smaller ones run short.
+    smaller = Window.partitionBy("source").orderBy("w", "unit").rowsBetween(Window.unboundedPreceding, -1)  # few wait
+    room = F.coalesce(F.sum(F.col("w") * F.least(F.col("p"), 1 - F.col("p"))).over(smaller), F.lit(0.0))
+    end = _settled(end.select("*", room.alias("room"), F.lit(1).alias("groups"), F.lit(0).alias("part")), seed + 1, gains=_CLOSED_IN_TIME)
     last = (F.col("rest.p") >= 0.5).cast("int")  # to the nearer side of the target
     return settled.unionByName(end.select(F.inline("done"))).unionByName(end.select("rest.unit", last.alias("taken")))
 

@@ -39,6 +39,17 @@ def test_sources_come_near_their_targets(docs, rows):
         assert all(0 <= r.copies <= 3 for r in own)
 
 
+def test_the_longest_document_of_a_small_source_is_left_to_chance(spark):
+    made = [(k, "word " * (60 if k == 0 else 5 + k % 7), "ab"[k % 2]) for k in range(200)]
+    docs = spark.createDataFrame(made, "doc_id int, text string, source string").coalesce(1).cache()
+    copies = set()
+    for seed in range(1, 9):
+        plan = [r for r in mix_sources(docs, weights=(2, 3), seed=seed).collect() if r.source == "a"]
+        assert abs(sum(r.size * r.copies for r in plan) - plan[0].target) <= 12
+        copies |= {r.copies for r in plan if r.doc_id == 0}
+    assert copies == {0, 1}
+
+
 def test_mixed_documents_repeat_as_planned(docs):
     copies = sum(r.copies for r in mix_sources(docs).where("doc_id <> 7 and doc_id is not null").collect())
     mixed = mixed_documents(docs)
