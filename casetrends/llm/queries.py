@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from casetrends.llm.main_text import extract_main_text
 from casetrends.llm.mixing import mix_sources
 from casetrends.llm.nearest_vectors import nearest_vectors
 from casetrends.llm.quality import fit_quality, score_quality
+from casetrends.llm.repeated_phrases import without_repeated_phrases
 from casetrends.llm.repeated_spans import without_repeats
 from casetrends.llm.sharding import shard_documents
 from casetrends.llm.similarity_join import similarity_components
+from casetrends.llm.token_alignment import align_documents
 from casetrends.llm.url_filter import judge_urls
 from casetrends.plans.tables import table
 
@@ -92,7 +96,19 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def documents_without_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that an earlier place holds, as a digest."""
+    cut = without_repeated_phrases(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, from the folder that TOKENIZER_DIR names by default."""
+    files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_documents(table(spark, tables_dir, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")

@@ -78,12 +78,12 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, hash, start and end of every word of a block, lower-casing A-Z."""
+def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, fold: np.ndarray = LOWER) -> tuple[np.ndarray, ...]:
+    """Row, hash, start and end of every word of a block, its bytes replaced by ``fold`` (A-Z in lower case by default)."""
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return none, none.astype(np.uint64), none, none
-    low = LOWER[data]
+    low = fold[data]
     inside = in_word[low]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[offsets] = True
