@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from casetrends.llm.scratch import discard, stored
 from casetrends.llm.textblocks import NOT_SPACE, mix, powers, text_blocks, words
-from casetrends.operators.sizing import broadcast_if_small
 from casetrends.session import ship_package
 
 ANCHOR_WORDS = 8
@@ -192,7 +191,7 @@ def repeated_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shards = F.expr(f"int(n div {OF_ONE_ANCHOR} + 1)").alias("shards")
     wanted = placed.where("varied and not copy").groupBy("id", "mark").agg(F.collect_set(F.struct("begin", "windows", "anchor", shards)).alias("at"))
     wanted = stored(wanted, "varied-stretches")
-    cut = texts.join(broadcast_if_small(wanted), ["id", "mark"]).select("id", "mark", "text", "at")
+    cut = texts.join(wanted, ["id", "mark"]).select("id", "mark", "text", "at")
     cut = cut.mapInPandas(_cut_stretches(length), f"id {kind}, mark bigint, begin int, anchor bigint, shard int, shards int, words binary")
     cut = cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "id", "mark", "begin")
     varying = stored(cut.mapInPandas(_match_shards(length), f"id {kind}, mark bigint, begin int, end int"), "phrases-found")
@@ -223,6 +222,6 @@ def without_repeated_phrases(docs: DataFrame, id_col: str = "doc_id", text_col:
     runs = repeated_phrases(docs, id_col, text_col, length).select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("runs").alias("_runs"))
     others = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
     same = (F.col(id_col) == F.col("_id")) & (F.crc32(F.encode(text_col, "UTF-8")) == F.col("_mark"))
-    rows = docs.join(broadcast_if_small(runs), same, "left")
+    rows = docs.join(runs, same, "left")
     cut = F.pandas_udf(_without_runs, "n_words bigint, n_removed bigint, kept string")
     return rows.select(*others, cut(text_col, "_runs").alias("_cut")).select(*others, "_cut.*")
