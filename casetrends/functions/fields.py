@@ -45,6 +45,10 @@ def integer_sql(raw: str) -> str:
     return f"CASE WHEN trim({raw}) RLIKE '{_INTEGER}' THEN try_cast(trim({raw}) AS BIGINT) END"
 
 
+def integer_form_sql(raw: str) -> str:
+    return f"coalesce(trim({raw}) RLIKE '{_INTEGER}', false)"
+
+
 def integer_ok_sql(raw: str) -> str:
     return f"(({integer_sql(raw)}) IS NOT NULL)"
 

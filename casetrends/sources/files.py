@@ -109,6 +109,21 @@ def write_small_file(uri: str, data: bytes) -> None:
         out.write(data)
 
 
+def replace_small_file(uri: str, data: bytes) -> None:
+    """Writes ``data`` as the file ``uri`` so that a reader finds the old file or the new one, never part of one."""
+    from pyspark import SparkContext
+
+    partial = f"{uri}.{uuid.uuid4().hex}.tmp"
+    write_small_file(partial, data)
+    jvm = SparkContext._active_spark_context._jvm
+    _, source = _hadoop(partial)
+    _, target = _hadoop(uri)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), SparkContext._active_spark_context._jsc.hadoopConfiguration())
+    options = SparkContext._active_spark_context._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(source, target, options)
+
+
 def read_small_file(uri: str) -> bytes:
     """The bytes of the file ``uri``; for sidecars and markers."""
     h = _hadoop(uri)

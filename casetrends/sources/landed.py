@@ -24,13 +24,19 @@ same way.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrends.functions.fields import date_sql, integer_ok_sql, integer_sql, text_sql
+from casetrends.functions.fields import date_sql, integer_form_sql, integer_ok_sql, integer_sql, text_sql
 from casetrends.functions.names import is_case_file, snapshot_date, snapshot_id
-from casetrends.schema import CASE_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS
+from casetrends.operators.sizing import broadcast_if_small
+from casetrends.schema import CASE_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS, TYPED_COLUMNS
+from casetrends.sources.files import run_writes, write_line_files
+
+PROBLEM_SCHEMA = "path string, line_no bigint, column_name string, value string, problem string"
 
 # Per-file rows are joined by broadcast while they stay below this size.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -135,7 +141,10 @@ class BoundLines:
         return F.broadcast(per_file) if self._small else per_file
 
     def problems(self) -> DataFrame:
-        """Every reason a case file is unloadable: ``path, line_no, column_name, value, problem``."""
+        """Every reason a case file is unloadable: ``path, line_no, column_name, value, problem``.
+
+        ``problem`` is ``missing_column``, ``not_integer``, or ``out_of_range`` for an integer beyond 64 bits.
+        """
         missing = self.headers.select(
             "path",
             F.lit(1).cast("bigint").alias("line_no"),
@@ -145,14 +154,15 @@ class BoundLines:
         )
         checks = ", ".join(
             f"CASE WHEN {_POS[c]} > 0 AND NOT {integer_ok_sql(_RAW[c])} "
-            f"THEN named_struct('column_name', '{c}', 'value', coalesce({_RAW[c]}, '')) END"
+            f"THEN named_struct('column_name', '{c}', 'value', coalesce({_RAW[c]}, ''), 'problem', "
+            f"CASE WHEN {integer_form_sql(_RAW[c])} THEN 'out_of_range' ELSE 'not_integer' END) END"
             for c in INTEGER_COLUMNS
         )
         bad = F.expr(f"filter(array({checks}), x -> x IS NOT NULL)")
         not_integer = (
             self.rows.where(~F.col("__line_ok"))
             .select("path", "line_no", F.explode(bad).alias("p"))
-            .select("path", "line_no", "p.column_name", "p.value", F.lit("not_integer").alias("problem"))
+            .select("path", "line_no", "p.column_name", "p.value", "p.problem")
         )
         return missing.unionByName(not_integer)
 
@@ -188,16 +198,23 @@ class BoundLines:
         return rows.selectExpr("path", "line_no", *out)
 
 
-def read_case_lines(lines: DataFrame) -> DataFrame:
-    """Typed case rows of every valid case file, with ``path`` and ``line_no``."""
-    return BoundLines(lines).typed()
+def read_case_lines(lines: DataFrame, columns: Sequence[str] = CASE_COLUMNS, report: str | None = None) -> DataFrame:
+    """Typed case rows of every valid case file, with ``path`` and ``line_no``.
+
+    With ``report`` a folder, the problems that invalid files have are written there as Parquet, one row per line and
+    column at fault; the files are then refused by that report, so the check runs only once.
+    """
+    bound = BoundLines(lines)
+    if report is None:
+        return bound.typed(columns=columns)
+    bound.problems().write.parquet(report)
+    refused = lines.sparkSession.read.schema(PROBLEM_SCHEMA).parquet(report).select("path").distinct()
+    return bound.typed(bound.rows.join(broadcast_if_small(refused), "path", "left_anti"), columns)
 
 
-def apply_schema(lines: DataFrame) -> DataFrame:
+def apply_schema(lines: DataFrame, report: str | None = None) -> DataFrame:
     """Integer and text columns of every valid case file, typed by column name."""
-    from casetrends.schema import TYPED_COLUMNS
-
-    return BoundLines(lines).typed(columns=TYPED_COLUMNS)
+    return read_case_lines(lines, TYPED_COLUMNS, report)
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:
@@ -207,8 +224,15 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 
 
 def validate_case_files(lines: DataFrame) -> DataFrame:
-    """One row per problem that makes a case file unloadable."""
-    return BoundLines(lines).problems()
+    """One row per missing column and per field of an integer column that is not written as an integer."""
+    return BoundLines(lines).problems().where("problem <> 'out_of_range'")
+
+
+def quarantine_files(lines: DataFrame, problems: DataFrame, root: str) -> tuple[int, int]:
+    """Writes the files that ``problems`` names under ``root`` as they landed; returns the number of files and lines."""
+    refused = problems.select("path").distinct()
+    kept = lines.join(broadcast_if_small(refused), "path", "left_semi").select(F.col("path").alias("file"), "line_no", "line")
+    return run_writes(write_line_files(kept, root))
 
 
 def describe_headers(lines: DataFrame) -> DataFrame:

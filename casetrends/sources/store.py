@@ -6,6 +6,7 @@ Layout under a store root::
     <root>/cases/_common_metadata                      schema sidecar (data columns)
     <root>/files/snapshot_date=2021-02-07/load=l<id>/  ledger: one row per landed file
     <root>/refused/snapshot_date=2021-02-07/load=l<id>/ problems of each refused file
+    <root>/merged.json                                 loads that a compaction has merged into others
 
 A snapshot is one dated release; it may land as several batch files, each a
 valid extract of its own, and they may arrive in different runs or micro-batches.
@@ -28,10 +29,11 @@ small states together, so each directory gets a few large files.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +41,7 @@ from casetrends.functions.names import snapshot_date, snapshot_id
 from casetrends.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from casetrends.session import WIDE_PLAN_SETTINGS, checkpoint_root, sql_conf
 from casetrends.schema import CASE_COLUMNS, CASE_SCHEMA, SNAPSHOT_COL, STATE_COL
-from casetrends.sources.files import list_dirs, read_small_file, write_small_file
+from casetrends.sources.files import list_dirs, path_exists, read_small_file, replace_small_file, write_small_file
 from casetrends.sources.landed import BoundLines
 
 _SIDECAR = "parquet.summary.metadata.level"
@@ -203,6 +205,31 @@ def _write_by(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
+_MERGED = "merged.json"
+
+
+def merged_loads(root: str) -> dict[str, str]:
+    """The loads whose rows a compaction has copied, each with the load that holds them now."""
+    path = f"{root.rstrip('/')}/{_MERGED}"
+    return json.loads(read_small_file(path)) if path_exists(path) else {}
+
+
+def commit_merged_loads(root: str, merged: dict[str, str]) -> None:
+    """Lets readers take the merged loads' rows from their new place: one file, replaced at once, decides for all."""
+    replace_small_file(f"{root.rstrip('/')}/{_MERGED}", json.dumps(merged).encode())
+
+
+def read_loads(spark: SparkSession, root: str) -> DataFrame:
+    """``load`` of every folder that holds committed rows: the ledger's loads, merged ones by their new name."""
+    merged = merged_loads(root)
+    loads = committed_files(spark, root).select(SNAPSHOT_COL, LOAD_COL).distinct()
+    if merged:
+        # One entry per load, as in the ledger.
+        now = spark.createDataFrame(list(merged.items()), f"{LOAD_COL} string, now string")
+        loads = loads.join(now, LOAD_COL, "left").select(SNAPSHOT_COL, F.coalesce("now", LOAD_COL).alias(LOAD_COL)).distinct()
+    return loads
+
+
 def load_ids(files: DataFrame) -> DataFrame:
     """``snapshot_date, load``: one id per snapshot, a hash of its sorted file names.
 
@@ -210,10 +237,14 @@ def load_ids(files: DataFrame) -> DataFrame:
     of files, never by their lines.
     """
     names = F.concat_ws("\n", F.array_sort(F.collect_list("path")))
-    return files.groupBy(SNAPSHOT_COL).agg(F.concat(F.lit("l"), F.substring(F.sha2(names, 256), 1, 24)).alias(LOAD_COL))
+    return files.groupBy(SNAPSHOT_COL).agg(_load_id(names).alias(LOAD_COL))
+
+
+def _load_id(names) -> Column:
+    return F.concat(F.lit("l"), F.substring(F.sha2(names, 256), 1, 24))
 
 
-def ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None = None) -> IngestResult:
+def ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None = None, load_per_file: bool = False) -> IngestResult:
     """Stores the case files among ``lines`` (``path, line_no, line``) under ``root``.
 
     Files are found, bound by header name, checked and typed as in
@@ -221,17 +252,17 @@ def ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None = None)
     refused ones that are still invalid; the others are stored as one load per
     snapshot. Each refused file is recorded with the column at fault and none of
     its rows is stored. ``damaged`` lists the ``path`` of files that could not be
-    read; they are recorded as refused.
+    read; they are recorded as refused. With ``load_per_file`` each file is a load of its own.
 
     Validation is one pass over the lines that yields one row per file; that
     small table is checkpointed, and the write is a second pass that parses only
     the lines of new, accepted files.
     """
     with sql_conf(lines.sparkSession, WIDE_PLAN_SETTINGS):
-        return _ingest_lines(lines, root, damaged)
+        return _ingest_lines(lines, root, damaged, load_per_file)
 
 
-def _ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None) -> IngestResult:
+def _ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None, load_per_file: bool) -> IngestResult:
     spark = lines.sparkSession
     root = root.rstrip("/")
     checkpoint_root(spark)
@@ -245,8 +276,11 @@ def _ingest_lines(lines: DataFrame, root: str, damaged: DataFrame | None) -> Ing
     fresh = F.col("was_refused").isNull() | (F.col("was_refused") & ~F.col("refused"))
     files = files.join(broadcast_if_small(known), "path", "left").withColumn("fresh", fresh).checkpoint(eager=True)
     new = files.where("fresh").select("path", SNAPSHOT_COL, "refused", "n_rows")
-    ids = load_ids(new).withColumnRenamed(SNAPSHOT_COL, "_day")
-    new = new.join(ids, F.col(SNAPSHOT_COL).eqNullSafe(F.col("_day"))).drop("_day")
+    if load_per_file:
+        new = new.withColumn(LOAD_COL, _load_id("path"))
+    else:
+        ids = load_ids(new).withColumnRenamed(SNAPSHOT_COL, "_day")
+        new = new.join(ids, F.col(SNAPSHOT_COL).eqNullSafe(F.col("_day"))).drop("_day")
 
     # One small job: per snapshot, its new load and how many new files it accepts and refuses.
     summary = (
@@ -296,12 +330,12 @@ def read_store(spark: SparkSession, root: str, snapshots: Sequence[dt.date] | No
     if not list_dirs(f"{root}/cases"):
         return spark.createDataFrame([], T.StructType(CASE_SCHEMA.fields + [T.StructField(SNAPSHOT_COL, T.DateType())]))
     df = spark.read.schema(STORED_SCHEMA).parquet(f"{root}/cases")
-    loads = committed_files(spark, root)
+    loads = read_loads(spark, root)
     if snapshots is not None:
         df, loads = (x.where(F.col(SNAPSHOT_COL).isin(list(snapshots))) for x in (df, loads))
     if state is not None:
         df = df.where(F.col(STATE_COL) == F.lit(state))
-    return df.join(broadcast_if_small(loads.select(LOAD_COL).distinct()), LOAD_COL, "left_semi").select(*CASE_COLUMNS, SNAPSHOT_COL)
+    return df.join(broadcast_if_small(loads.select(LOAD_COL)), LOAD_COL, "left_semi").select(*CASE_COLUMNS, SNAPSHOT_COL)
 
 
 def read_refusals(spark: SparkSession, root: str) -> DataFrame:

@@ -72,3 +72,25 @@ def test_declared_order_ignores_extras_only(spark):
     df = lines_frame(spark, {"a/210305COVID19MEXICO.csv": csv_lines([], in_order), "b/210305COVID19MEXICO.csv": csv_lines([], swapped)})
     got = {r["path"]: r["declared_order"] for r in describe_headers(df).collect()}
     assert got == {"a/210305COVID19MEXICO.csv": True, "b/210305COVID19MEXICO.csv": False}
+
+
+def test_refused_files_are_reported_and_quarantined(spark, tmp_path):
+    from casetrends.plans.landing import check_landed
+    from casetrends.sources.landed import read_case_lines
+
+    files = {
+        "a/210301COVID19MEXICO.csv": csv_lines([case_row(EDAD=5)]),
+        "b/210301COVID19MEXICO.csv": csv_lines([case_row(), case_row(EDAD="N/D")]),
+        "c/210301COVID19MEXICO.csv": csv_lines([case_row(SEXO="9" * 30)]),
+        "d/210301COVID19MEXICO.csv": csv_lines([case_row()], [c for c in CASE_COLUMNS if c != "UCI"]),
+    }
+    lines = lines_frame(spark, files)
+    rows = read_case_lines(lines, report=str(tmp_path / "report")).collect()
+    assert [r.path for r in rows] == ["a/210301COVID19MEXICO.csv"]
+    faults = {(r.path[0], r.line_no, r.column_name, r.problem) for r in spark.read.parquet(str(tmp_path / "report")).collect()}
+    assert faults == {("b", 3, "EDAD", "not_integer"), ("c", 2, "SEXO", "out_of_range"), ("d", 1, "UCI", "missing_column")}
+
+    problems = check_landed(lines, str(tmp_path / "checked")).collect()
+    assert {r.path[0] for r in problems} == {"b", "d"}
+    apart = tmp_path / "checked" / "files"
+    assert {str(p.relative_to(apart)): p.read_text("latin-1").splitlines() for p in apart.rglob("*.csv")} == {p: ln for p, ln in files.items() if p[0] in "bd"}

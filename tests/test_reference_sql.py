@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from casetrends.plans import exports, outcomes, report_files, runs, storage, trends
+from casetrends.plans import exports, outcomes, releases, report_files, runs, storage, trends
 from builders import bag, duck
 
 CASES = [
@@ -47,6 +47,8 @@ CASES = [
     (exports.export_all_states, exports.EXPORT_ALL_STATES_SQL),
     (outcomes.suspected_outcomes, outcomes.SUSPECTED_OUTCOMES_SQL),
     (outcomes.severity_profile, outcomes.SEVERITY_PROFILE_SQL),
+    (releases.expected_trends, releases.EXPECTED_TRENDS_SQL),
+    (releases.audit_exports, releases.AUDIT_EXPORTS_SQL),
     (storage.stored_cases, storage.STORED_CASES_SQL),
     (storage.stored_state_cases, storage.STORED_STATE_CASES_SQL),
     (storage.stored_schema, storage.STORED_SCHEMA_SQL),

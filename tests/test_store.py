@@ -34,7 +34,7 @@ def _files():
 
 def _expected(spark, files):
     typed = read_case_lines(lines_frame(spark, files))
-    day = F.to_date(F.substring(F.regexp_extract("path", r"([^/]*)$", 1), 1, 6), "yyMMdd")
+    day = F.try_to_date(F.substring(F.regexp_extract("path", r"([^/]*)$", 1), 1, 6), "yyMMdd")
     return typed.select(*CASE_COLUMNS, day.alias("snapshot_date")).collect()
 
 
