@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrends.llm.scratch import stored
+from casetrends.llm.scratch import discard, stored
 
 
 def _rehang(pairs: DataFrame, keep_all: bool) -> DataFrame:
@@ -43,4 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         seen = mark
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        now = stored(_rehang(_rehang(both, keep_all=False), keep_all=True), "components")
+        then = stored(_rehang(_rehang(both, keep_all=False), keep_all=True), "components")
+        discard(now)
+        now = then

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrends.llm.scratch import stored
+from casetrends.llm.scratch import discard, stored
 from casetrends.llm.suffix_sort import sort_suffixes
 from casetrends.llm.textblocks import mix, powers, running_hash, text_blocks
 from casetrends.llm.url_filter import build_filter
@@ -149,17 +149,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     listed = spark.sparkContext.broadcast(build_filter(repeated.select(F.col("anchor").alias("h")), repeated.count()))
     likely = texts.mapInArrow(_likely_repeats(length, listed), f"id {kind}, mark bigint, begin bigint, strings int, anchor bigint, stretch bigint")
     likely = stored(likely, "repeated-stretches")
+    discard(repeated)
 
-    firsts = stored(likely.groupBy("anchor", "stretch").agg(F.min("id").alias("first"), F.max("id").alias("last")), "first-stretches")
+    first_ones = firsts = stored(likely.groupBy("anchor", "stretch").agg(F.min("id").alias("first"), F.max("id").alias("last")), "first-stretches")
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
     firsts = firsts.join(varied.select("anchor", "n"), "anchor", "left").where("first < last or n is not null")
     placed = likely.join(firsts, ["anchor", "stretch"]).where("id > first or n is not null")
     placed = placed.select("id", "mark", "begin", "strings", F.when(F.col("id") == F.col("first"), F.col("anchor")).alias("anchor"), "n")
     placed = stored(placed, "placed-stretches")
+    discard(likely, first_ones)
     copied = placed.where("anchor is null").select("id", "mark", "begin", (F.col("begin") + F.col("strings") + length - 1).alias("end"))
 
     wanted = placed.where("anchor is not null").groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "strings", "anchor", "n")).alias("at"))
-    cut = texts.join(broadcast_if_small(stored(wanted, "varied-stretches")), ["id", "mark"]).select("id", "mark", "text", "at")
+    wanted = stored(wanted, "varied-stretches")
+    cut = texts.join(broadcast_if_small(wanted), ["id", "mark"]).select("id", "mark", "text", "at")
     cut = stored(cut.mapInPandas(_cut_stretches(length), f"id {kind}, mark bigint, begin bigint, anchor bigint, n bigint, bytes binary"), "stretch-texts")
     groups = cut.count() // SORTED_AT_ONCE + 1
     some = cut.where(F.col("n") <= CROWDED).withColumn("group", F.pmod("anchor", F.lit(groups)))
@@ -170,7 +173,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     reached = F.max("end").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("begin")).cast("int")).withColumn("span", F.sum("new").over(of_text.rowsBetween(Window.unboundedPreceding, 0)))
     spans = spans.groupBy("id", "mark", "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-    return spans.groupBy("id", "mark").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+    spans = stored(spans.groupBy("id", "mark").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans")), "repeated-spans")
+    discard(placed, wanted, cut)
+    return spans
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -178,7 +183,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Null texts are kept as empty and, like rows without an id, have no spans. Columns with these names are replaced.
     """
-    spans = stored(repeated_spans(docs, id_col, text_col, length), "repeated-spans")
+    spans = repeated_spans(docs, id_col, text_col, length)
     spans = spans.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans"))
     others = [c for c in docs.columns if c not in ("kept", "spans")]
     rows = docs.withColumn("_data", F.coalesce(F.encode(text_col, "UTF-8"), F.lit(b"")))

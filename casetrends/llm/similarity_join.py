@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from casetrends.llm.components import connected_components
 from casetrends.llm.prefix_tree import PrefixTree
-from casetrends.llm.scratch import stored
+from casetrends.llm.scratch import discard, stored
 from casetrends.llm.textblocks import NOT_SPACE, mix, shingles, text_blocks, words
 from casetrends.operators.sizing import broadcast_if_small
 from casetrends.session import ship_package
@@ -143,7 +143,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, ngram: int, cells, percent: int
     probes = pairs.select("a", "block").distinct().join(sets, F.col("a") == sets.id)
     # Without a null in b, pandas keeps large ids as they are.
     probes = probes.select("a", "block", F.col("a").alias("b"), F.lit(True).alias("probe"), "grams")
-    return stores.unionByName(probes).groupBy("a", "block").applyInPandas(_tree_search(percent), f"a {kind}, b {kind}")
+    found = stored(stores.unionByName(probes).groupBy("a", "block").applyInPandas(_tree_search(percent), f"a {kind}, b {kind}"), "ngram-links")
+    discard(sets)
+    return found
 
 
 def _can_match(n_a: str, pos_a: str, n_b: str, pos_b: str, percent: int) -> str:
@@ -180,29 +182,33 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     prefixes = _ordered_sets(docs, ngram, cells, percent).where("n > 0")
     prefixes = prefixes.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
-    entries = stored(prefixes.select("id", "n", F.posexplode("grams").alias("pos", "gram")), "ngram-prefixes")
+    prefixes = stored(prefixes.select("id", "n", F.posexplode("grams").alias("pos", "gram")), "ngram-prefixes")
     # An n-gram's first document of about the same size stands for the others of that size.
-    entries = entries.withColumn("band", F.floor(F.log("n") / math.log(100 / min(percent, 99))))
+    entries = prefixes.withColumn("band", F.floor(F.log("n") / math.log(100 / min(percent, 99))))
     hubs = entries.groupBy("gram").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least <> last")
     shared = stored(entries.join(hubs.select("gram"), "gram"), "ngram-shared")
+    discard(prefixes)
 
     hubs = shared.groupBy("gram", "band").agg(F.min(F.struct("id", "n", "pos")).alias("hub"))
     met = shared.join(hubs, ["gram", "band"]).where("id <> hub.id").where(_can_match("hub.n", "hub.pos", "n", "pos", percent))
     first_pairs = stored(met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "ngram-pairs")
-    links = stored(_verified(first_pairs, docs, ngram, cells, percent), "ngram-links")
+    links = _verified(first_pairs, docs, ngram, cells, percent)
     label = connected_components(links)
 
     # Pairs that share a prefix n-gram and could be similar by what follows it, but are not joined yet. Those of the
     # n-gram's main component are left out on one side, so a large joined group is not paired with itself.
     placed = stored(shared.join(label, shared.id == label.node, "left").select("gram", "id", "n", "pos", F.coalesce("component", "id").alias("comp")), "ngram-placed")
+    discard(shared)
     main = placed.groupBy("gram", "comp").count().groupBy("gram").agg(F.max_by("comp", F.struct("count", "comp")).alias("main"), F.count("*").alias("comps"))
     apart = placed.join(main.where("comps > 1"), "gram").select("gram", "main", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "pos", "comp")]).where("comp_a <> main")
     rest = apart.join(placed, "gram").where("comp_a <> comp")
     rest = rest.where(_can_match("n_a", "pos_a", "n", "pos", percent))
     rest = rest.select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct()
     rest = stored(rest.join(first_pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-pairs")
-    links = links.unionByName(_verified(rest, docs, ngram, cells, percent))
-    label = connected_components(links)
+    discard(placed, first_pairs)
+    more = _verified(rest, docs, ngram, cells, percent)
+    label = connected_components(links.unionByName(more))
+    discard(rest, links, more)
 
     groups = nodes.join(label, nodes.node == label.node, "left").select(*marks, F.coalesce("component", nodes.node).alias("component_id"))
     return (

@@ -35,6 +35,7 @@ def test_spelling_variants_match_a_comparison_of_all_words(spark, monkeypatch, a
     letters = "abÿ"
     words = ["".join(rng.choices(letters, k=rng.randint(4, 7))) for _ in range(200)]
     texts = [" ".join(w.replace("a", "A") for w in rng.choices(words, k=400, weights=[k**3 for k in range(200)])) for _ in range(8)] + [None, "", "×÷ 12 ab", "long" * 50_000] * 3
+    texts.append("uvwxy " * 3 + "uvwxz " * 6 + "uvwaz " * 12)  # the first leads to the last by way of the second
     counts = Counter(m for t in texts for m in re.findall("[a-zÀ-ÿ]+", (t or "").replace("A", "a")))
     known = {w: n for w, n in counts.items() if len(w) >= 5 and n >= 3}
     near = {w: [v for v in known if _near(v, w)] for w in known}
