@@ -1,7 +1,7 @@
 """Files on storage as DataFrames of lines, and lines written back as files.
 
 Reading: ``binaryFile`` lists the files (their content is never loaded into a
-row); each task then opens one file from storage by path and streams it in
+row); each task then opens one piece of a file from storage by path and streams it in
 blocks, splitting lines with ``bytes.split`` and emitting numbered chunks, so
 neither the file's size nor the task's memory limits how large a case file may
 be. The lines are then rebalanced, so parsing one large file is spread over
@@ -21,7 +21,7 @@ import re
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,45 +148,95 @@ LINE_SCHEMA = T.StructType(
 )
 _BLOCK_BYTES = 64 * 1024 * 1024
 
+# A landed file is read in pieces of this size, each by a task of its own.
+SPLIT_BYTES = 256 * 1024 * 1024
 
-def _split_blocks(stream, path: str):
-    """Chunks of ``path, line_no, line`` of one file; a final newline adds no line."""
-    n, rest = 0, b""
-    while True:
-        block = stream.read(_BLOCK_BYTES)
+
+def _lines_from(stream, path: str, begin: int, end: int, before: int):
+    """Chunks of ``path, line_no, line`` of the lines that start at bytes ``begin`` to ``end``.
+
+    ``before`` is the number of newlines ahead of ``begin``. A line that starts earlier belongs to the piece before;
+    the last one is read to its end.
+    """
+    n, rest, at = before, b"", max(begin - 1, 0)
+    stream.seek(at)
+    inside = begin == 0
+    while at < end:
+        block = stream.read(min(_BLOCK_BYTES, end - at))
         if not block:
             break
-        parts = (rest + block).split(b"\n")
-        rest = parts.pop()
-        if parts:
-            yield pd.DataFrame({"path": path, "line_no": range(n + 1, n + 1 + len(parts)), "line": parts})
-            n += len(parts)
+        first = 0
+        if not inside:
+            newline = block.find(b"\n")
+            if newline >= 0:
+                inside, first = True, newline + 1
+                n += at + newline >= begin
+        at += len(block)
+        if inside:
+            parts = (rest + block[first:]).split(b"\n")
+            rest = parts.pop()
+            if parts:
+                yield pd.DataFrame({"path": path, "line_no": range(n + 1, n + 1 + len(parts)), "line": parts})
+                n += len(parts)
     if rest:
-        yield pd.DataFrame({"path": [path], "line_no": [n + 1], "line": [rest]})
+        while (block := stream.read(1 << 16)) and b"\n" not in block:
+            rest += block
+        yield pd.DataFrame({"path": [path], "line_no": [n + 1], "line": [rest + block.split(b"\n")[0]]})
 
 
-def _stream_files(batches):
-    for pdf in batches:
-        for uri, rel in zip(pdf["uri"], pdf["rel"]):
-            fs, p = filesystem_for(uri)
-            with fs.open_input_stream(p) as f:
-                yield from _split_blocks(f, rel)
+def _read_pieces(split_bytes: int):
+    def read(batches):
+        for pdf in batches:
+            for uri, rel, begin, before in zip(pdf["uri"], pdf["rel"], pdf["begin"], pdf["before"]):
+                fs, p = filesystem_for(uri)
+                with fs.open_input_file(p) as f:
+                    yield from _lines_from(f, rel, begin, begin + split_bytes, before)
+
+    return read
+
+
+def _count_newlines(split_bytes: int):
+    def count(batches):
+        for pdf in batches:
+            found = []
+            for uri, begin in zip(pdf["uri"], pdf["begin"]):
+                fs, p = filesystem_for(uri)
+                with fs.open_input_file(p) as f:
+                    f.seek(begin)
+                    left, n = split_bytes, 0
+                    while left and (block := f.read(min(_BLOCK_BYTES, left))):
+                        left, n = left - len(block), n + block.count(b"\n")
+                found.append(n)
+            yield pd.DataFrame({"uri": pdf["uri"], "begin": pdf["begin"], "n": found})
+
+    return count
 
 
-def listed_file_lines(listing: DataFrame, root: str) -> DataFrame:
+def listed_file_lines(listing: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``path, line_no, line`` of the files in a ``binaryFile`` listing under ``root``.
 
-    Only the ``path`` column of ``listing`` is used. Each file is read by one
-    task, straight from storage; ``line`` holds the raw bytes without the newline.
+    Only the ``path`` and ``length`` of ``listing`` are used. Files are read straight from storage, in pieces of
+    ``split_bytes``, one task each. The newlines of each piece of a longer file are counted first, so that all its
+    pieces number their lines at once; shorter files are read once. ``line`` holds the raw bytes without the newline.
     """
     from casetrends.session import ship_package
 
     ship_package(listing.sparkSession)
-    listed = listing.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"))
-    # One task per file: a fixed count keeps adaptive execution from packing
-    # the tiny path rows, and with them every file, into one task.
-    n = max(listed.count(), 1)
-    return listed.repartition(n, F.col("uri")).mapInPandas(_stream_files, LINE_SCHEMA).hint("rebalance")
+    begins = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("length") - 1, F.lit(0)).cast("bigint"), F.lit(split_bytes).cast("bigint"))
+    pieces = listing.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"), "length", F.explode(begins).alias("begin"))
+    n, longest = pieces.agg(F.count("*"), F.max("length")).first()
+    # One task per piece: a fixed count keeps adaptive execution from packing
+    # the tiny path rows, and with them all files, into one task.
+    pieces = pieces.repartition(max(n, 1), "uri", "begin")
+    if (longest or 0) > split_bytes:
+        counts = pieces.where(F.col("length") > split_bytes).select("uri", "begin").mapInPandas(_count_newlines(split_bytes), "uri string, begin bigint, n bigint")
+        ahead = Window.partitionBy("uri").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.select("uri", "begin", F.sum("n").over(ahead).alias("before"))
+        pieces = pieces.join(counts, ["uri", "begin"], "left").repartition(n, "uri", "begin")
+    else:
+        pieces = pieces.withColumn("before", F.lit(0))
+    pieces = pieces.select("uri", "rel", "begin", F.coalesce("before", F.lit(0)).cast("bigint").alias("before"))
+    return pieces.mapInPandas(_read_pieces(split_bytes), LINE_SCHEMA).hint("rebalance")
 
 
 def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
@@ -201,7 +251,7 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", recur
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", str(recursive).lower())
         .load(path)
-        .select("path")
+        .select("path", "length")
     )
     return listed_file_lines(listing, path)
 

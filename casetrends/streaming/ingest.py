@@ -65,7 +65,7 @@ def batch_lines(batch: DataFrame, landing_root: str, archives: bool) -> DataFram
     """``path, line_no, line`` of the files of one micro-batch, paths relative to the landing root."""
     if archives:
         return archive_lines(batch.select("path"), landing_root, marks=True)
-    return listed_file_lines(batch.select("path"), landing_root)
+    return listed_file_lines(batch.select("path", "length"), landing_root)
 
 
 def start_ingest_stream(
