@@ -140,11 +140,13 @@ class BoundLines:
     def _maybe_broadcast(self, per_file: DataFrame) -> DataFrame:
         return F.broadcast(per_file) if self._small else per_file
 
-    def problems(self) -> DataFrame:
+    def problems(self, ranges: bool = True) -> DataFrame:
         """Every reason a case file is unloadable: ``path, line_no, column_name, value, problem``.
 
-        ``problem`` is ``missing_column``, ``not_integer``, or ``out_of_range`` for an integer beyond 64 bits.
+        ``problem`` is ``missing_column``, ``not_integer``, or ``out_of_range`` for an integer beyond 64 bits,
+        which is left out without ``ranges``.
         """
+        valid = integer_ok_sql if ranges else integer_form_sql
         missing = self.headers.select(
             "path",
             F.lit(1).cast("bigint").alias("line_no"),
@@ -153,7 +155,7 @@ class BoundLines:
             F.lit("missing_column").alias("problem"),
         )
         checks = ", ".join(
-            f"CASE WHEN {_POS[c]} > 0 AND NOT {integer_ok_sql(_RAW[c])} "
+            f"CASE WHEN {_POS[c]} > 0 AND NOT {valid(_RAW[c])} "
             f"THEN named_struct('column_name', '{c}', 'value', coalesce({_RAW[c]}, ''), 'problem', "
             f"CASE WHEN {integer_form_sql(_RAW[c])} THEN 'out_of_range' ELSE 'not_integer' END) END"
             for c in INTEGER_COLUMNS
@@ -225,7 +227,7 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 
 def validate_case_files(lines: DataFrame) -> DataFrame:
     """One row per missing column and per field of an integer column that is not written as an integer."""
-    return BoundLines(lines).problems().where("problem <> 'out_of_range'")
+    return BoundLines(lines).problems(ranges=False)
 
 
 def quarantine_files(lines: DataFrame, problems: DataFrame, root: str) -> tuple[int, int]:
