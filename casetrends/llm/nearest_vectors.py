@@ -23,12 +23,13 @@ SHARD_ROWS = 8192
 QUERY_BLOCK = 4096
 
 
-def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``v`` of the rows that can be compared: one per id, of the commonest length, finite and not zero."""
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, length: int | None = None) -> DataFrame:
+    """``id`` and ``v`` of the rows that can be compared: one per id, of ``length`` or else the commonest one, finite and not zero."""
     fine = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector_col, lambda x: x != 0)
     found = rows.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).where(F.coalesce(fine, F.lit(False)))
     found = found.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
-    length = found.agg(F.mode(F.size("v"), True)).first()[0]
+    if length is None:
+        length = found.agg(F.mode(F.size("v"), True)).first()[0]
     return found.where(F.size("v") == (length or 0)).groupBy("id").agg(F.min("v").alias("v"))
 
 
@@ -89,7 +90,9 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: st
     dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     index = stored(dealt.groupBy("shard").applyInPandas(_build, "shard int, graph binary"), "vector-graphs")
 
-    asked = stored(usable_vectors(queries, id_col, vector_col), "vector-queries")
+    # Queries are as long as the rows, whatever length most of them have.
+    first = usable.select(F.size("v")).first()
+    asked = stored(usable_vectors(queries, id_col, vector_col, first[0] if first else 0), "vector-queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

@@ -98,3 +98,9 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<double>")
     assert [x.count() for x in (mix_sources(none), mixed_documents(none), shard_documents(none, 3), nearest_vectors(vectors, vectors))] == [0, 0, 0, 0]
+
+
+def test_queries_of_another_length_than_the_rows_take_no_part(spark):
+    rows = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(1, 6)] + [(20, [1.0, 2.0, 3.0]), (40, [3.0, 2.0, 1.0])], "vec_id bigint, embedding array<float>")
+    found = nearest_vectors(rows, rows.where("vec_id >= 5"), k=2).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(5, 4), (5, 3)]
