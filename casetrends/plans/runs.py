@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.names import publication_day
 from casetrends.operators.snapshots import expected_names, latest_by_arrival, missing_snapshots, snapshot_availability, tag_snapshots
-from casetrends.plans.tables import table
+from casetrends.plans.tables import table, table_stream
+from casetrends.session import fresh_work_dir
+from casetrends.streaming import overdue
 
 
 def run_publication_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +50,14 @@ def last_arrived_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("delivery_id", "path", F.col("arrived_at"), "snapshot_id", "snapshot_date")
 
 
+def overdue_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The releases that had not arrived by their cut-off, from runs and deliveries read as streams."""
+    root = fresh_work_dir(spark, "overdue_releases")
+    runs, arrivals = (table_stream(spark, tables_dir, name) for name in ("report_runs", "file_arrivals"))
+    overdue.start_overdue_stream(runs, arrivals, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
+    return overdue.overdue_releases(spark, f"{root}/alerts")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _DUE = "CASE WHEN hour(started_at) < 21 THEN CAST(started_at AS DATE) - 1 ELSE CAST(started_at AS DATE) END"
@@ -79,3 +89,9 @@ DELIVERY_SNAPSHOTS_SQL = f"""SELECT delivery_id, path, snapshot_id,
 LAST_ARRIVED_SNAPSHOT_SQL = f"""WITH t AS ({_TAGGED}), c AS (SELECT * FROM t WHERE snapshot_id IS NOT NULL)
 SELECT delivery_id, path, arrived_at, snapshot_id, CAST(try_strptime(snapshot_id, '%y%m%d') AS DATE) AS snapshot_date
 FROM c WHERE arrived_at = (SELECT max(arrived_at) FROM c)"""
+
+OVERDUE_RELEASES_SQL = f"""WITH due AS (SELECT DISTINCT {_DUE} AS due_date FROM report_runs WHERE started_at IS NOT NULL),
+came AS (SELECT snapshot_id, min(arrived_at) AS arrived_at FROM ({_TAGGED}) GROUP BY snapshot_id)
+SELECT due_date, strftime(due_date, '%y%m%d') AS due_snapshot, due_date + INTERVAL 21 HOUR AS cutoff_at, arrived_at
+FROM due LEFT JOIN came ON snapshot_id = strftime(due_date, '%y%m%d')
+WHERE arrived_at IS NULL OR arrived_at > due_date + INTERVAL 21 HOUR"""

@@ -35,6 +35,7 @@ CASES = [
     (runs.runs_missing_snapshots, runs.RUNS_MISSING_SNAPSHOTS_SQL),
     (runs.delivery_snapshots, runs.DELIVERY_SNAPSHOTS_SQL),
     (runs.last_arrived_snapshot, runs.LAST_ARRIVED_SNAPSHOT_SQL),
+    (runs.overdue_releases, runs.OVERDUE_RELEASES_SQL),
     (report_files.exported_series, report_files.EXPORTED_SERIES_SQL),
     (report_files.exported_series_sorted, report_files.EXPORTED_SERIES_SORTED_SQL),
     (report_files.exported_rolling_means, report_files.EXPORTED_ROLLING_MEANS_SQL),
