@@ -104,3 +104,17 @@ def test_queries_of_another_length_than_the_rows_take_no_part(spark):
     rows = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(1, 6)] + [(20, [1.0, 2.0, 3.0]), (40, [3.0, 2.0, 1.0])], "vec_id bigint, embedding array<float>")
     found = nearest_vectors(rows, rows.where("vec_id >= 5"), k=2).orderBy("rank").collect()
     assert [(r.query_id, r.vec_id) for r in found] == [(5, 4), (5, 3)]
+
+
+def test_many_shards_and_sources_that_begin_alike(spark):
+    made = [(k, "x" * (k % 40), f"https://www.example.com/{k % 8}") for k in range(4000)]
+    docs = spark.createDataFrame(made, "doc_id int, text string, source string")
+    placed = shard_documents(docs, 400, dimensions=["source"]).join(docs, "doc_id").collect()
+    sizes, sources = {}, {}
+    for r in placed:
+        sizes[r.shard] = sizes.get(r.shard, 0) + r.size
+        sources.setdefault(r.shard, set()).add(r.source)
+    mean = sum(sizes.values()) / 400
+    assert set(sizes) == set(range(400)) and all(abs(s - mean) <= 2 * 47 for s in sizes.values())
+    # Eight sources of equal rows: hardly a shard holds more than one.
+    assert sum(len(x) > 1 for x in sources.values()) <= 8
