@@ -5,7 +5,8 @@ digits and non-ASCII characters). Every run of ``window`` consecutive words of
 an item is looked for in every document. The runs' hashes are broadcast; a
 document is one vectorised scan, and each hit is checked against the words
 themselves. The broadcast is bounded: a larger benchmark is cut into slices
-that are searched one after the other.
+that are searched one after the other. What is found so far is written between
+them, so that no task and no machine holds more than one slice.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetrends.llm.scratch import discard, stored
 from casetrends.llm.textblocks import ALPHANUMERIC, LOWER, mix, powers, text_blocks, words
 from casetrends.operators.sizing import broadcast_if_small
 from casetrends.session import ship_package
@@ -136,7 +138,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col="doc_id", text_col=
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     slices = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_CHARS) + 1
     state = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.expr("cast(null as array<bigint>) runs"), F.expr("cast(null as array<string>) items"))
+    written: list[DataFrame] = []
     for k in range(slices):
+        if k:
+            state = stored(state, "leaks")
+            discard(*written)
+            written = [state]
+            table.unpersist()
+            ids.unpersist()
         rows = items.where(F.expr(f"pmod(xxhash64(text), {slices}) = {k}")).collect()
         table = spark.sparkContext.broadcast(_Windows([r.text for r in rows], window))
         ids = spark.sparkContext.broadcast([r.item or "" for r in rows])
