@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetrends.operators import audit, releases, waves
 from casetrends.operators.snapshots import with_snapshot_date
@@ -10,6 +11,7 @@ from casetrends.plans.tables import table
 from casetrends.plans.trends import all_cohort_trends, cohort_series_by_snapshot
 from casetrends.schema import SNAPSHOT_COL
 from casetrends.session import checkpoint_root, fresh_work_dir
+from casetrends.sources.history import CONTENT_COLUMNS, add_release, history_days, read_history
 
 
 def publish_changes(cases: DataFrame, root: str) -> DataFrame:
@@ -49,6 +51,26 @@ def epidemic_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return waves.epidemic_waves(all_cohort_trends(spark, tables_dir))
 
 
+def add_new_releases(cases: DataFrame, root: str) -> int:
+    """Adds the releases of a case table that are newer than the history under ``root``; returns how many."""
+    dated = with_snapshot_date(cases)
+    known = history_days(root)
+    days = dated.select(SNAPSHOT_COL).distinct().where(F.col(SNAPSHOT_COL).isNotNull())
+    days = sorted(r[0] for r in days.collect())  # one per publication day
+    new = [d for d in days if not known or d > known[-1]]
+    for day in new:
+        # The file name's beginning reaches the scan, so that other releases are not read.
+        add_release(dated.where(F.col("source_file").startswith(f"{day:%y%m%d}") & (F.col(SNAPSHOT_COL) == F.lit(day))), root, day)
+    return len(new)
+
+
+def case_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every case record with the releases that hold it, from a history that takes one release at a time."""
+    root = fresh_work_dir(spark, "case_history")
+    add_new_releases(table(spark, tables_dir, "case_records"), root)
+    return read_history(spark, root)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _SERIES = """dated AS (
@@ -100,3 +122,16 @@ found AS (
 )
 SELECT path, FECHA_INGRESO, CAST(exported AS BIGINT) AS exported, CAST(stored AS BIGINT) AS stored
 FROM due FULL JOIN found USING (path, FECHA_INGRESO) WHERE exported IS DISTINCT FROM stored"""
+
+
+_CONTENT = ", ".join(CONTENT_COLUMNS)
+
+CASE_HISTORY_SQL = f"""WITH dated AS (
+  SELECT *, CAST(try_strptime(substr(source_file, 1, 6), '%y%m%d') AS DATE) AS snapshot_date
+  FROM case_records WHERE regexp_matches(source_file, '^[0-9]{{6}}')
+),
+days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS k FROM (SELECT DISTINCT snapshot_date FROM dated WHERE snapshot_date IS NOT NULL)),
+held AS (SELECT {_CONTENT}, snapshot_date, k, count(*) AS copies FROM dated JOIN days USING (snapshot_date) GROUP BY ALL),
+runs AS (SELECT *, k - row_number() OVER (PARTITION BY {_CONTENT}, copies ORDER BY k) AS run FROM held)
+SELECT {_CONTENT}, copies, min(snapshot_date) AS valid_from, nullif(max(snapshot_date), (SELECT max(snapshot_date) FROM days)) AS valid_to
+FROM runs GROUP BY {_CONTENT}, copies, run"""

@@ -50,6 +50,7 @@ CASES = [
     (outcomes.severity_profile, outcomes.SEVERITY_PROFILE_SQL),
     (releases.expected_trends, releases.EXPECTED_TRENDS_SQL),
     (releases.audit_exports, releases.AUDIT_EXPORTS_SQL),
+    (releases.case_history, releases.CASE_HISTORY_SQL),
     (storage.stored_cases, storage.STORED_CASES_SQL),
     (storage.stored_state_cases, storage.STORED_STATE_CASES_SQL),
     (storage.stored_schema, storage.STORED_SCHEMA_SQL),
