@@ -1,15 +1,17 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams, without missing a link.
 
 The join is exact. Every document is a set of n-grams in one global order, the
-rarest first. Two sets that are similar enough must share an n-gram among their
-first few (the prefix), so only documents that share one there are compared, by
-a search in a tree of ordered sets (:mod:`casetrends.llm.prefix_tree`).
+rarest first. Two sets that are similar enough must share n-grams among their
+first few (the prefix): one at least, and about half of them if the sets are equally
+large. Only documents that share enough there are compared, by a search in a tree of
+ordered sets (:mod:`casetrends.llm.prefix_tree`).
 
 To find who belongs together, not every pair of a large group of copies has to
-be compared. Equal sets are one node. Then each prefix n-gram's documents are
-compared with one of them, which joins nearly all true groups. What remains are
-pairs of documents that share a prefix n-gram but no component yet; all of these
-are compared as well, so the components are those of the complete link graph.
+be compared. Equal sets are one node. Then each document is compared with the one
+that it most often meets as the first to hold an n-gram, which joins nearly all true
+groups. What remains are pairs that share enough of their prefixes but no component
+yet; all of these are compared as well, so the components are those of the complete
+link graph.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from casetrends.session import ship_package
 CELLS = 1 << 20
 CELL_PARTS = 16
 
-# Sets compared in one task at a time; a document with more candidates is compared in several.
+# About how many sets are compared at a time; a document with more candidates is compared in several tasks.
 TREE_SETS = 256
 
 
@@ -122,11 +124,17 @@ def _ordered_sets(docs: DataFrame, ngram: int, cells, percent: int | None) -> Da
 
 def _tree_search(percent: int):
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        probes = group["probe"]
-        others = group[~probes]
-        tree = PrefixTree([np.asarray(g)[::-1] for g in others["grams"]])
-        found = tree.similar(np.asarray(group.loc[probes, "grams"].iloc[0])[::-1], percent)
-        return pd.DataFrame({"a": others["a"].iloc[found], "b": others["b"].iloc[found]})
+        document, _ = pd.factorize(group["a"])
+        probe, grams = group["probe"].to_numpy(), [np.asarray(g)[::-1] for g in group["grams"]]
+        order = np.argsort(document, kind="stable")
+        found = []
+        for rows in np.split(order, np.flatnonzero(np.diff(document[order])) + 1):
+            others = rows[~probe[rows]]
+            tree = PrefixTree([grams[k] for k in others])
+            # More than one probe only if rows share an id or a document has many candidates.
+            for p in rows[probe[rows]]:
+                found.extend(others[tree.similar(grams[p], percent)])
+        return group.iloc[found][["a", "b"]]
 
     return search
 
@@ -136,14 +144,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, ngram: int, cells, percent: int
     kind = docs.schema["id"].dataType.simpleString()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = docs.join(broadcast_if_small(ids), "id", "left_semi")
-    sets = stored(_ordered_sets(wanted, ngram, cells, None).dropDuplicates(["id"]).select("id", "grams"), "ngram-sets")
+    sets = stored(_ordered_sets(wanted, ngram, cells, None).where("n > 0").select("id", "grams"), "ngram-sets")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("blocks"))
-    pairs = pairs.join(blocks, "a").select("a", "b", F.expr("pmod(xxhash64(b), blocks)").alias("block"))
+    # Documents with few candidates are searched for together, which spares a group for each of them.
+    searches = max(1, pairs.count() // TREE_SETS)
+    pairs = pairs.join(blocks, "a").select("a", "b", F.expr(f"pmod(xxhash64(a, pmod(xxhash64(b), blocks)), {searches})").alias("block"))
     stores = pairs.join(sets, pairs.b == sets.id).select("a", "block", "b", F.lit(False).alias("probe"), "grams")
     probes = pairs.select("a", "block").distinct().join(sets, F.col("a") == sets.id)
     # Without a null in b, pandas keeps large ids as they are.
     probes = probes.select("a", "block", F.col("a").alias("b"), F.lit(True).alias("probe"), "grams")
-    found = stored(stores.unionByName(probes).groupBy("a", "block").applyInPandas(_tree_search(percent), f"a {kind}, b {kind}"), "ngram-links")
+    found = stored(stores.unionByName(probes).groupBy("block").applyInPandas(_tree_search(percent), f"a {kind}, b {kind}"), "ngram-links")
     discard(sets)
     return found
 
@@ -153,6 +163,19 @@ def _can_match(n_a: str, pos_a: str, n_b: str, pos_b: str, percent: int) -> str:
     return f"least({n_a} - {pos_a}, {n_b} - {pos_b}) * {100 + percent} >= {percent} * ({n_a} + {n_b})"
 
 
+def _promising(met: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``met`` that share enough of their prefixes, with the number ``shared``.
+
+    ``met`` has one row per pair and prefix n-gram that both hold. An n-gram that both sets hold stands in both
+    prefixes, or behind the prefix that ends first; there is only room for as many as that set has there.
+    """
+    pairs = met.groupBy("a", "b").agg(
+        F.count("*").alias("shared"), F.max(F.expr(_can_match("n_a", "pos_a", "n_b", "pos_b", percent))).alias("early"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b")
+    )
+    behind = f"({percent} * greatest(n_a, n_b) + 99) div 100 - 1"
+    return pairs.where("early").where(f"(shared + {behind}) * {100 + percent} >= {percent} * (n_a + n_b)").select("a", "b", "shared")
+
+
 def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents that are linked, directly or through others, by similar word n-gram sets.
 
@@ -184,14 +207,16 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prefixes = prefixes.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
     prefixes = stored(prefixes.select("id", "n", F.posexplode("grams").alias("pos", "gram")), "ngram-prefixes")
     # An n-gram's first document of about the same size stands for the others of that size.
-    entries = prefixes.withColumn("band", F.floor(F.log("n") / math.log(100 / min(percent, 99))))
-    hubs = entries.groupBy("gram").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least <> last")
-    shared = stored(entries.join(hubs.select("gram"), "gram"), "ngram-shared")
+    hubs = prefixes.groupBy("gram").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least <> last")
+    shared = prefixes.join(hubs.select("gram"), "gram").withColumn("band", F.floor(F.log("n") / math.log(100 / min(percent, 99))))
+    shared = stored(shared, "ngram-shared")
     discard(prefixes)
 
     hubs = shared.groupBy("gram", "band").agg(F.min(F.struct("id", "n", "pos")).alias("hub"))
-    met = shared.join(hubs, ["gram", "band"]).where("id <> hub.id").where(_can_match("hub.n", "hub.pos", "n", "pos", percent))
-    first_pairs = stored(met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "ngram-pairs")
+    met = shared.join(hubs, ["gram", "band"]).where("id <> hub.id")
+    met = met.selectExpr("hub.id as a", "hub.n as n_a", "hub.pos as pos_a", "id as b", "n as n_b", "pos as pos_b")
+    first_pairs = _promising(met, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+    first_pairs = stored(first_pairs.select("a", "b"), "ngram-pairs")
     links = _verified(first_pairs, docs, ngram, cells, percent)
     label = connected_components(links)
 
@@ -201,9 +226,11 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     discard(shared)
     main = placed.groupBy("gram", "comp").count().groupBy("gram").agg(F.max_by("comp", F.struct("count", "comp")).alias("main"), F.count("*").alias("comps"))
     apart = placed.join(main.where("comps > 1"), "gram").select("gram", "main", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "pos", "comp")]).where("comp_a <> main")
-    rest = apart.join(placed, "gram").where("comp_a <> comp")
-    rest = rest.where(_can_match("n_a", "pos_a", "n", "pos", percent))
-    rest = rest.select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct()
+    # Each pair once per n-gram, and only sets of sizes that can match.
+    rest = apart.join(placed, "gram").where("comp_a <> comp and (comp = main or id_a > id)").where(f"100 * least(n_a, n) >= {percent} * greatest(n_a, n)")
+    sides = F.struct(F.col("id_a").alias("id"), F.col("n_a").alias("n"), F.col("pos_a").alias("pos")), F.struct("id", "n", "pos")
+    rest = rest.select(F.greatest(*sides).alias("a"), F.least(*sides).alias("b"))
+    rest = _promising(rest.selectExpr("a.id as a", "a.n as n_a", "a.pos as pos_a", "b.id as b", "b.n as n_b", "b.pos as pos_b"), percent).drop("shared")
     rest = stored(rest.join(first_pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-pairs")
     discard(placed, first_pairs)
     more = _verified(rest, docs, ngram, cells, percent)
