@@ -7,8 +7,8 @@ not limited by a row. A member is read twice as a stream: once to the end,
 which makes ``zipfile`` check its CRC, and once to emit its lines in chunks. An
 invalid member (bad CRC, damaged data, unsupported compression) or an archive
 that is not a ZIP therefore yields no lines at all, only a mark where the caller
-asks for it, and memory stays bounded by one chunk of lines. The lines are then rebalanced, so the parsing of one large
-member is spread over many tasks.
+asks for it, and memory stays bounded by one chunk of lines. The lines are then spread, so that many tasks parse one large
+member.
 
 A member's lines are reported under ``<archive folder>/<member name>``, the path
 the file would have had if it had landed unpacked; paths are relative to the
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrends.sources.files import filesystem_for, relative_path
+from casetrends.session import fresh_work_dir, ship_package
+from casetrends.sources.files import filesystem_for, reading_tasks, relative_path
 
 LINES_CHUNK = 65_536
 
@@ -101,20 +102,23 @@ def _unpack(batches):
 def archive_lines(archives: DataFrame, root: str, marks: bool = False) -> DataFrame:
     """``path, line_no, line`` of every member of the archives listed in ``archives``.
 
-    ``archives`` has the ``path`` column of a ``binaryFile`` listing under
+    ``archives`` has the ``path`` and ``length`` of a ``binaryFile`` listing under
     ``root``; its ``content`` is never read. ``line`` is the member's raw bytes
     without the newline. With ``marks``, a member or archive that can't be read
     has one row with line number 0 and no line.
     """
-    from casetrends.session import ship_package
+    lines = _unpacked(archives, root)
+    return (lines if marks else lines.where("line_no > 0")).hint("rebalance")
+
 
+def _unpacked(archives: DataFrame, root: str) -> DataFrame:
     ship_package(archives.sparkSession)
     listed = archives.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"))
-    # One task per archive: a fixed count keeps adaptive execution from packing
-    # the tiny path rows, and with them every archive, into one task.
-    n = max(listed.count(), 1)
-    lines = listed.repartition(n, F.col("uri")).mapInPandas(_unpack, ZIP_LINE_SCHEMA)
-    return (lines if marks else lines.where("line_no > 0")).hint("rebalance")
+    # Small archives are read several to a task. A fixed count keeps adaptive execution
+    # from packing the tiny path rows, and with them every archive, into one.
+    n, size = archives.agg(F.count("*"), F.sum("length")).first()
+    n = reading_tasks(archives.sparkSession, n, size or 0)
+    return listed.repartition(n, F.col("uri")).mapInPandas(_unpack, ZIP_LINE_SCHEMA)
 
 
 def list_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:
@@ -124,10 +128,18 @@ def list_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFr
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path")
+        .select("path", "length")
     )
 
 
 def read_zip_lines(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:
-    """``path, line_no, line`` of every member of every archive under ``root``."""
-    return archive_lines(list_archives(spark, root, glob), root)
+    """``path, line_no, line`` of every member of every archive under ``root``.
+
+    The lines are kept as a table in the shared work folder: whoever binds them to columns
+    reads them several times, and the archives are unpacked only once.
+    """
+    unpacked = fresh_work_dir(spark, "unpacked_lines")
+    lines = _unpacked(list_archives(spark, root, glob), root).where("line_no > 0")
+    # Short row groups let many tasks read what one task has unpacked.
+    lines.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(unpacked)
+    return spark.read.schema(ZIP_LINE_SCHEMA).parquet(unpacked)

@@ -148,9 +148,17 @@ LINE_SCHEMA = T.StructType(
 )
 _BLOCK_BYTES = 64 * 1024 * 1024
 
-# A landed file is read in pieces of this size, each by a task of its own.
+# A landed file is read in pieces of at most this size.
 SPLIT_BYTES = 256 * 1024 * 1024
 
+# Small files are read together, up to about this size by one task.
+TASK_BYTES = 32 * 1024 * 1024
+
+
+def reading_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """How many tasks read ``n_files`` files or pieces of ``n_bytes`` in all: enough for every core, and never more than files."""
+    return max(min(n_files, max(4 * spark.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES))), 1)
+
 
 def _lines_from(stream, path: str, begin: int, end: int, before: int):
     """Chunks of ``path, line_no, line`` of the lines that start at bytes ``begin`` to ``end``.
@@ -215,8 +223,8 @@ def _count_newlines(split_bytes: int):
 def listed_file_lines(listing: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``path, line_no, line`` of the files in a ``binaryFile`` listing under ``root``.
 
-    Only the ``path`` and ``length`` of ``listing`` are used. Files are read straight from storage, in pieces of
-    ``split_bytes``, one task each. The newlines of each piece of a longer file are counted first, so that all its
+    Only the ``path`` and ``length`` of ``listing`` are used. Files are read straight from storage, long ones in pieces
+    of ``split_bytes`` and small ones several to a task. The newlines of each piece of a longer file are counted first, so that all its
     pieces number their lines at once; shorter files are read once. ``line`` holds the raw bytes without the newline.
     """
     from casetrends.session import ship_package
@@ -224,10 +232,11 @@ def listed_file_lines(listing: DataFrame, root: str, split_bytes: int = SPLIT_BY
     ship_package(listing.sparkSession)
     begins = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("length") - 1, F.lit(0)).cast("bigint"), F.lit(split_bytes).cast("bigint"))
     pieces = listing.select(F.col("path").alias("uri"), relative_path("path", root).alias("rel"), "length", F.explode(begins).alias("begin"))
-    n, longest = pieces.agg(F.count("*"), F.max("length")).first()
-    # One task per piece: a fixed count keeps adaptive execution from packing
-    # the tiny path rows, and with them all files, into one task.
-    pieces = pieces.repartition(max(n, 1), "uri", "begin")
+    n, longest, size = pieces.agg(F.count("*"), F.max("length"), F.sum(F.least(F.col("length") - F.col("begin"), F.lit(split_bytes)))).first()
+    # A fixed count keeps adaptive execution from packing the tiny path rows,
+    # and with them all files, into one task.
+    n = reading_tasks(listing.sparkSession, n, size or 0)
+    pieces = pieces.repartition(n, "uri", "begin")
     if (longest or 0) > split_bytes:
         counts = pieces.where(F.col("length") > split_bytes).select("uri", "begin").mapInPandas(_count_newlines(split_bytes), "uri string, begin bigint, n bigint")
         ahead = Window.partitionBy("uri").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)

@@ -64,7 +64,7 @@ def persisted(df: DataFrame):
 def batch_lines(batch: DataFrame, landing_root: str, archives: bool) -> DataFrame:
     """``path, line_no, line`` of the files of one micro-batch, paths relative to the landing root."""
     if archives:
-        return archive_lines(batch.select("path"), landing_root, marks=True)
+        return archive_lines(batch.select("path", "length"), landing_root, marks=True)
     return listed_file_lines(batch.select("path", "length"), landing_root)
 
 

@@ -72,3 +72,11 @@ def test_readers_from_storage(spark, tmp_path):
     assert write_series_csv(series, str(tmp_path / "out"), "210301/confirmados_cdmx_210301.csv") == (1, 3)
     back = sorted((r["line_no"], r["FECHA_INGRESO"], r["n_cases"]) for r in read_series_csv(spark, str(tmp_path / "out")).collect())
     assert back == [(2, dt.date(2021, 1, 1), 3), (3, dt.date(2021, 1, 2), 5)]
+
+
+def test_archives_are_unpacked_once(spark, tmp_path):
+    root = tmp_path / "zips"
+    _write_zip(root / "a.zip", {"210301COVID19MEXICO.csv": _payload(csv_lines([case_row(), case_row(EDAD=3)]))})
+    lines = read_zip_lines(spark, str(root))
+    (root / "a.zip").write_bytes(b"")  # whatever binds the lines later needs no archive
+    assert len(read_case_lines(lines).collect()) == 2

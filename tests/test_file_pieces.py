@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from casetrends.sources.files import listed_file_lines
+from casetrends.sources.files import TASK_BYTES, listed_file_lines, reading_tasks
 
 FILES = {
     "a/borders.csv": b"ab\ncdefg\n\nh\n0123456789012345678901234567\nxy\r\nlast",
@@ -25,3 +25,11 @@ def test_lines_are_numbered_across_pieces(spark, tmp_path, split_bytes):
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path)).select("path", "length")
     found = listed_file_lines(listing, str(tmp_path), split_bytes).collect()
     assert {(r.path, r.line_no): bytes(r.line) for r in found} == want and len(found) == len(want)
+
+
+def test_small_files_share_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert reading_tasks(spark, 1000 * cores, 1000) == 4 * cores
+    assert reading_tasks(spark, 3, 1000) == 3
+    assert reading_tasks(spark, 1000 * cores, 100 * cores * TASK_BYTES) == 100 * cores
+    assert reading_tasks(spark, 0, 0) == 1
