@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.schema import CASE_SCHEMA
+from casetrends.session import sql_conf, wide_row_settings
 from casetrends.sources.files import path_exists, read_small_file, replace_small_file
 
 # A version is what a row says of the case, without the columns that name its release.
@@ -78,7 +79,8 @@ def add_release(rows: DataFrame, root: str, day: dt.date) -> bool:
         F.when(begins, "began").otherwise("ended").alias("kind"),
     )
     name = f"{day:%y%m%d}-{uuid.uuid4().hex[:12]}"
-    changed.write.partitionBy("kind").parquet(f"{root}/changes/release={name}")
+    with sql_conf(spark, wide_row_settings(spark, rows.count())):
+        changed.write.partitionBy("kind").parquet(f"{root}/changes/release={name}")
     replace_small_file(f"{root}/releases.json", json.dumps([*releases, {"day": day.isoformat(), "name": name}]).encode())
     return True
 

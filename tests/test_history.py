@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from casetrends.session import wide_row_settings
 from casetrends.schema import CASE_SCHEMA
 from casetrends.sources import history
 from casetrends.sources.history import CONTENT_COLUMNS, add_release, history_days, read_history, read_release
@@ -63,3 +64,9 @@ def test_every_release_comes_back_from_the_history(spark, tmp_path, monkeypatch)
         add_release(releases[0], root, dt.date(2021, 1, 1))
     with pytest.raises(ValueError, match="no release"):
         read_release(spark, root, dt.date(2021, 2, 1))
+
+
+def test_rows_per_task_do_not_grow_with_the_release(spark):
+    few, many = (int(wide_row_settings(spark, n)["spark.sql.shuffle.partitions"]) for n in (1000, 100_000_000))
+    assert few == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert many == 400
