@@ -42,8 +42,15 @@ PROBLEM_SCHEMA = "path string, line_no bigint, column_name string, value string,
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _HEADER_ROW_BYTES = 512
 
-_POS = {c: f"__pos_{i}" for i, c in enumerate(CASE_COLUMNS)}
-_RAW = {c: f"__raw_{i}" for i, c in enumerate(CASE_COLUMNS)}
+# Parsing and typing 20,000 lines takes about a second; fewer than 2,000 aren't worth a task.
+_LINES_PER_TASK = 20_000
+_FEW_LINES = 2_000
+
+# The declared columns' fields travel as arrays in declared order. One expression over an
+# array stands for one per column, which Spark would plan and compile anew for every load.
+_PLACE = {c: i for i, c in enumerate(CASE_COLUMNS)}
+_INTEGER_PLACES = f"array({', '.join(str(_PLACE[c]) for c in INTEGER_COLUMNS)})"
+_INTEGER = {c: i for i, c in enumerate(INTEGER_COLUMNS)}
 
 
 def case_file_lines(lines: DataFrame) -> DataFrame:
@@ -71,7 +78,8 @@ def headers(case_lines: DataFrame) -> DataFrame:
     Returns ``path, snapshot_date, names, n_fields, missing, extra, declared_order``.
     """
     declared = F.array(*[F.lit(c) for c in CASE_COLUMNS])
-    h = case_lines.where(F.col("line_no") == 1).select("path", _header_names(F.col("text")).alias("names"))
+    # The one-element explode keeps Spark from splitting the header again for every name looked up in it.
+    h = case_lines.where(F.col("line_no") == 1).select("path", F.explode(F.array(_header_names(F.col("text")))).alias("names"))
     in_declared = F.filter("names", lambda x: F.array_contains(declared, x))
     return h.select(
         "path",
@@ -84,89 +92,87 @@ def headers(case_lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_problems_sql(valid) -> str:
+    """The integer fields of a bound line that ``valid`` refuses, as an array of structs."""
+    names, field = f"array({', '.join(repr(c) for c in CASE_COLUMNS)})", "get(__raw, i)"
+    return (
+        f"transform(filter({_INTEGER_PLACES}, i -> get(__places, i) > 0 AND NOT {valid(field)}), "
+        f"i -> named_struct('column_name', get({names}, i), 'value', coalesce({field}, ''), 'problem', "
+        f"CASE WHEN {integer_form_sql(field)} THEN 'out_of_range' ELSE 'not_integer' END))"
+    )
+
+
+def problem_rows(rows: DataFrame) -> DataFrame:
+    """``path, line_no, column_name, value, problem``: one row per entry of ``problems``."""
+    return rows.select("path", "line_no", F.explode("problems").alias("p")).select("path", "line_no", "p.column_name", "p.value", "p.problem")
+
+
 class BoundLines:
     """Data lines of case files with each declared column's raw field bound by name.
 
-    ``rows`` has ``path, line_no``, one raw string column per declared column
-    (NULL when the header lacks it or the line is short), and ``__line_ok``,
-    false when an integer field of the line is not an integer.
-    ``headers`` is the per-file table of :func:`headers`. ``shape`` is the
-    widest header and the number of files when the caller already knows them
-    (for a subset of lines already bound once), which saves a job.
+    ``rows`` has ``path, line_no``; ``__raw``, the text of each declared column's field
+    (NULL when the header lacks it or the line is short); ``__integers``, the values of the
+    integer columns; ``__places``, where the header has each column, from 1, or 0; and
+    ``__line_ok``, false when an integer field of the line is not an integer.
+    ``headers`` is the per-file table of :func:`headers`. With ``spread`` the lines are
+    dealt out before they are parsed, so that the work doesn't follow how they were stored.
     """
 
-    def __init__(self, lines: DataFrame, shape: tuple[int, int] | None = None):
+    def __init__(self, lines: DataFrame, spread: bool = False):
         case_lines = case_file_lines(lines)
         self.headers = headers(case_lines)
-        if shape is None:
-            # One small job over the header lines: the widest header and the file count.
-            stats = self.headers.agg(F.max("n_fields"), F.count(F.lit(1))).first()
-            shape = (int(stats[0] or 0), int(stats[1] or 0))
-        self.width = max(shape[0], 1)
-        self.n_files = shape[1]
+        # One small job: the widest header and the numbers of files and lines.
+        first = F.col("line_no") == 1
+        stats = case_lines.agg(F.max(F.when(first, F.size(_header_names(F.col("text"))))), F.count_if(first), F.count(F.lit(1))).first()
+        self.width, self.n_files = max(int(stats[0] or 0), 1), int(stats[1])
         self._small = self.n_files * _HEADER_ROW_BYTES <= BROADCAST_LIMIT_BYTES
 
-        # Every wide step is one selectExpr: the plan is the same as with Column
-        # calls, but it is built with a few calls to the JVM instead of thousands.
-        layout = self.headers.selectExpr(
-            "path", *[f"CAST(array_position(names, '{c}') AS INT) AS {_POS[c]}" for c in CASE_COLUMNS]
-        )
+        declared = ", ".join(f"'{c}'" for c in CASE_COLUMNS)
+        layout = self.headers.selectExpr("path", f"transform(array({declared}), c -> CAST(array_position(names, c) AS INT)) AS __places")
         schema = ", ".join(f"_c{i} string" for i in range(self.width))
         data = case_lines.where(F.col("line_no") > 1)
+        if spread:
+            cores = lines.sparkSession.sparkContext.defaultParallelism
+            tasks = max(min(cores, int(stats[2]) // _FEW_LINES), int(stats[2]) // _LINES_PER_TASK)
+            data = data.repartition(tasks + 1, "path", "line_no")
         joined = data.join(self._maybe_broadcast(layout), "path")
-        pos = [_POS[c] for c in CASE_COLUMNS]
-        # One-element explodes keep the parse and the field array single steps:
-        # filters on the fields stop above them instead of repeating them per column.
+        # One-element explodes keep the parse and the binding single steps:
+        # filters on the fields stop above them instead of repeating them.
         records = joined.selectExpr(
-            "path", "line_no", *pos, f"explode(array(from_csv(text, '{schema}', map('escape', '\"', 'mode', 'PERMISSIVE')))) AS __rec"
+            "path", "line_no", "__places", f"explode(array(from_csv(text, '{schema}', map('escape', '\"', 'mode', 'PERMISSIVE')))) AS __rec"
         )
         fields = ", ".join(f"__rec._c{i}" for i in range(self.width))
-        parsed = records.selectExpr("path", "line_no", *pos, f"explode(array(array({fields}))) AS __fields")
-        bound = parsed.selectExpr(
-            "path",
-            "line_no",
-            *pos,
-            *[f"CASE WHEN {_POS[c]} > 0 THEN get(__fields, {_POS[c]} - 1) END AS {_RAW[c]}" for c in CASE_COLUMNS],
-        )
-        ok = " AND ".join(f"({_POS[c]} = 0 OR {integer_ok_sql(_RAW[c])})" for c in INTEGER_COLUMNS)
-        self.rows = bound.selectExpr(
+        bound = records.selectExpr(
             "path",
             "line_no",
-            *[_POS[c] for c in INTEGER_COLUMNS],
-            *[_RAW[c] for c in CASE_COLUMNS],
-            f"{ok} AS __line_ok",
+            "__places",
+            f"explode(transform(array(array({fields})), f -> transform(__places, p -> CASE WHEN p > 0 THEN get(f, p - 1) END))) AS __raw",
         )
+        typed = bound.selectExpr("*", f"transform({_INTEGER_PLACES}, i -> {integer_sql('get(__raw, i)')}) AS __integers")
+        ok = f"forall(zip_with({_INTEGER_PLACES}, __integers, (i, n) -> get(__places, i) = 0 OR n IS NOT NULL), ok -> ok)"
+        self.rows = typed.selectExpr("*", f"{ok} AS __line_ok")
 
     def _maybe_broadcast(self, per_file: DataFrame) -> DataFrame:
         return F.broadcast(per_file) if self._small else per_file
 
-    def problems(self, ranges: bool = True) -> DataFrame:
-        """Every reason a case file is unloadable: ``path, line_no, column_name, value, problem``.
-
-        ``problem`` is ``missing_column``, ``not_integer``, or ``out_of_range`` for an integer beyond 64 bits,
-        which is left out without ``ranges``.
-        """
-        valid = integer_ok_sql if ranges else integer_form_sql
-        missing = self.headers.select(
+    def missing_columns(self) -> DataFrame:
+        """The declared columns that each file's header lacks, as :meth:`problems`."""
+        return self.headers.select(
             "path",
             F.lit(1).cast("bigint").alias("line_no"),
             F.explode("missing").alias("column_name"),
             F.lit(None).cast("string").alias("value"),
             F.lit("missing_column").alias("problem"),
         )
-        checks = ", ".join(
-            f"CASE WHEN {_POS[c]} > 0 AND NOT {valid(_RAW[c])} "
-            f"THEN named_struct('column_name', '{c}', 'value', coalesce({_RAW[c]}, ''), 'problem', "
-            f"CASE WHEN {integer_form_sql(_RAW[c])} THEN 'out_of_range' ELSE 'not_integer' END) END"
-            for c in INTEGER_COLUMNS
-        )
-        bad = F.expr(f"filter(array({checks}), x -> x IS NOT NULL)")
-        not_integer = (
-            self.rows.where(~F.col("__line_ok"))
-            .select("path", "line_no", F.explode(bad).alias("p"))
-            .select("path", "line_no", "p.column_name", "p.value", "p.problem")
-        )
-        return missing.unionByName(not_integer)
+
+    def problems(self, ranges: bool = True) -> DataFrame:
+        """Every reason a case file is unloadable: ``path, line_no, column_name, value, problem``.
+
+        ``problem`` is ``missing_column``, ``not_integer``, or ``out_of_range`` for an integer beyond 64 bits,
+        which is left out without ``ranges``.
+        """
+        bad = F.expr(_line_problems_sql(integer_ok_sql if ranges else integer_form_sql))
+        return self.missing_columns().unionByName(problem_rows(self.rows.where(~F.col("__line_ok")).select("path", "line_no", bad.alias("problems"))))
 
     def refused_files(self) -> DataFrame:
         """``path`` of each invalid case file, once."""
@@ -174,10 +180,14 @@ class BoundLines:
         by_lines = self.rows.where(~F.col("__line_ok")).select("path").distinct()
         return by_header.unionByName(by_lines).distinct()
 
-    def checked_files(self) -> DataFrame:
-        """One row per case file: ``path, snapshot_date, refused`` and ``n_rows``, the data lines it yields."""
-        lines = self.rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("__line_ok").alias("ok"))
-        refused = (F.size("missing") > 0) | ~F.coalesce("ok", F.lit(True))
+    def checked_rows(self) -> DataFrame:
+        """Every data line, typed, with its ``problems``: an array that is empty for a line that can be stored."""
+        return self.typed(self.rows, extra=[f"CASE WHEN __line_ok THEN array() ELSE {_line_problems_sql(integer_ok_sql)} END AS problems"])
+
+    def checked_files(self, rows: DataFrame) -> DataFrame:
+        """One row per case file: ``path, snapshot_date, refused`` and ``n_rows``, the lines of ``rows``, its :meth:`checked_rows`, that it yields."""
+        lines = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("problems")).alias("bad"))
+        refused = (F.size("missing") > 0) | (F.coalesce("bad", F.lit(0)) > 0)
         files = self.headers.join(lines, "path", "left").select("path", "snapshot_date", refused.alias("refused"), F.coalesce("n", F.lit(0)).alias("n"))
         return files.select("path", "snapshot_date", "refused", F.when(F.col("refused"), 0).otherwise(F.col("n")).cast("bigint").alias("n_rows"))
 
@@ -185,19 +195,19 @@ class BoundLines:
         """Bound lines of the valid case files only."""
         return self.rows.join(self._maybe_broadcast(self.refused_files()), "path", "left_anti")
 
-    def typed(self, rows: DataFrame | None = None, columns=CASE_COLUMNS) -> DataFrame:
-        """``path, line_no`` and the requested declared columns, typed."""
+    def typed(self, rows: DataFrame | None = None, columns=CASE_COLUMNS, extra: Sequence[str] = ()) -> DataFrame:
+        """``path, line_no``, the requested declared columns, typed, and ``extra`` expressions over ``rows``."""
         rows = self.valid_rows() if rows is None else rows
         out = []
         for c in columns:
             if c in TEXT_COLUMNS:
-                v = text_sql(_RAW[c])
+                v = text_sql(f"get(__raw, {_PLACE[c]})")
             elif c in DATE_COLUMNS:
-                v = date_sql(_RAW[c])
+                v = date_sql(f"get(__raw, {_PLACE[c]})")
             else:
-                v = integer_sql(_RAW[c])
+                v = f"get(__integers, {_INTEGER[c]})"
             out.append(f"{v} AS {c}")
-        return rows.selectExpr("path", "line_no", *out)
+        return rows.selectExpr("path", "line_no", *out, *extra)
 
 
 def read_case_lines(lines: DataFrame, columns: Sequence[str] = CASE_COLUMNS, report: str | None = None) -> DataFrame:

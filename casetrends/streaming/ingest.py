@@ -17,12 +17,11 @@ of that snapshot, so a snapshot's rows are never merged into another's.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casetrends.session import persisted
 from casetrends.sources.archives import archive_lines
 from casetrends.sources.files import listed_file_lines
 from casetrends.sources.store import IngestResult, ingest_lines
@@ -45,22 +44,6 @@ def landed_file_stream(spark: SparkSession, landing_root: str, glob: str, max_fi
     return r.load(landing_root)
 
 
-@contextmanager
-def persisted(df: DataFrame):
-    """``df`` kept on the executors (memory, then local disk) for the block.
-
-    The ingest reads a micro-batch's lines in several passes (headers,
-    validity, the write, the problems of refused files); persisting them reads
-    and splits the landed files once. A lost executor's blocks are recomputed
-    from the files.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def batch_lines(batch: DataFrame, landing_root: str, archives: bool) -> DataFrame:
     """``path, line_no, line`` of the files of one micro-batch, paths relative to the landing root."""
     if archives:

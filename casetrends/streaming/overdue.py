@@ -18,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casetrends.functions.names import publication_day
 from casetrends.operators.snapshots import tag_snapshots
-from casetrends.session import sql_conf
-from casetrends.streaming.ingest import persisted
+from casetrends.session import persisted, sql_conf
 
 _LOG_SCHEMA = "due_date date, arrived_at timestamp_ntz, overdue boolean"
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from builders import case_row, csv_lines, lines_frame
 from casetrends.schema import CASE_COLUMNS
-from casetrends.sources.landed import describe_headers, parse_dates, read_case_lines, validate_case_files
+from casetrends.sources.landed import BoundLines, describe_headers, parse_dates, read_case_lines, validate_case_files
 
 
 def test_fields_bind_by_name_and_quotes_are_undone(spark):
@@ -94,3 +94,11 @@ def test_refused_files_are_reported_and_quarantined(spark, tmp_path):
     assert {r.path[0] for r in problems} == {"b", "d"}
     apart = tmp_path / "checked" / "files"
     assert {str(p.relative_to(apart)): p.read_text("latin-1").splitlines() for p in apart.rglob("*.csv")} == {p: ln for p, ln in files.items() if p[0] in "bd"}
+
+
+def test_lines_stored_in_one_piece_are_parsed_by_several_tasks(spark):
+    """What a load costs must not depend on how few partitions its lines came in."""
+    lines = lines_frame(spark, {"a/210301COVID19MEXICO.csv": csv_lines([case_row()] * 5000)}).coalesce(1)
+    bound = BoundLines(lines, spread=True)
+    assert bound.rows.rdd.getNumPartitions() > 1
+    assert bound.rows.count() == 5000
