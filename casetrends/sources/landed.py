@@ -58,7 +58,7 @@ def case_file_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     if isinstance(lines.schema["line"].dataType, T.BinaryType):
         line = F.decode(line, "ISO-8859-1")
-    text = F.regexp_replace(line, r"\r\z", "")
+    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return (
         lines.where(is_case_file("path"))
         .select("path", "line_no", text.alias("text"))
@@ -107,6 +107,18 @@ def problem_rows(rows: DataFrame) -> DataFrame:
     return rows.select("path", "line_no", F.explode("problems").alias("p")).select("path", "line_no", "p.column_name", "p.value", "p.problem")
 
 
+def missing_columns(files: DataFrame, *others: str) -> DataFrame:
+    """As :func:`problem_rows`, one row per column that a file of ``files`` (``path, missing``) lacks, with the ``others`` of its columns."""
+    return files.select(
+        "path",
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.explode("missing").alias("column_name"),
+        F.lit(None).cast("string").alias("value"),
+        F.lit("missing_column").alias("problem"),
+        *others,
+    )
+
+
 class BoundLines:
     """Data lines of case files with each declared column's raw field bound by name.
 
@@ -155,16 +167,6 @@ class BoundLines:
     def _maybe_broadcast(self, per_file: DataFrame) -> DataFrame:
         return F.broadcast(per_file) if self._small else per_file
 
-    def missing_columns(self) -> DataFrame:
-        """The declared columns that each file's header lacks, as :meth:`problems`."""
-        return self.headers.select(
-            "path",
-            F.lit(1).cast("bigint").alias("line_no"),
-            F.explode("missing").alias("column_name"),
-            F.lit(None).cast("string").alias("value"),
-            F.lit("missing_column").alias("problem"),
-        )
-
     def problems(self, ranges: bool = True) -> DataFrame:
         """Every reason a case file is unloadable: ``path, line_no, column_name, value, problem``.
 
@@ -172,7 +174,7 @@ class BoundLines:
         which is left out without ``ranges``.
         """
         bad = F.expr(_line_problems_sql(integer_ok_sql if ranges else integer_form_sql))
-        return self.missing_columns().unionByName(problem_rows(self.rows.where(~F.col("__line_ok")).select("path", "line_no", bad.alias("problems"))))
+        return missing_columns(self.headers).unionByName(problem_rows(self.rows.where(~F.col("__line_ok")).select("path", "line_no", bad.alias("problems"))))
 
     def refused_files(self) -> DataFrame:
         """``path`` of each invalid case file, once."""
@@ -185,11 +187,11 @@ class BoundLines:
         return self.typed(self.rows, extra=[f"CASE WHEN __line_ok THEN array() ELSE {_line_problems_sql(integer_ok_sql)} END AS problems"])
 
     def checked_files(self, rows: DataFrame) -> DataFrame:
-        """One row per case file: ``path, snapshot_date, refused`` and ``n_rows``, the lines of ``rows``, its :meth:`checked_rows`, that it yields."""
+        """One row per case file: ``path, snapshot_date``, the ``missing`` columns, ``refused`` and ``n_rows``, the lines of ``rows``, its :meth:`checked_rows`, that it yields."""
         lines = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("problems")).alias("bad"))
         refused = (F.size("missing") > 0) | (F.coalesce("bad", F.lit(0)) > 0)
-        files = self.headers.join(lines, "path", "left").select("path", "snapshot_date", refused.alias("refused"), F.coalesce("n", F.lit(0)).alias("n"))
-        return files.select("path", "snapshot_date", "refused", F.when(F.col("refused"), 0).otherwise(F.col("n")).cast("bigint").alias("n_rows"))
+        files = self.headers.join(lines, "path", "left").select("path", "snapshot_date", "missing", refused.alias("refused"), F.coalesce("n", F.lit(0)).alias("n"))
+        return files.select("path", "snapshot_date", "missing", "refused", F.when(F.col("refused"), 0).otherwise(F.col("n")).cast("bigint").alias("n_rows"))
 
     def valid_rows(self) -> DataFrame:
         """Bound lines of the valid case files only."""

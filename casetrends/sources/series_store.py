@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casetrends.operators.series import cohort_series
 from casetrends.schema import DATE_COL, SNAPSHOT_COL, STATE_COL
 from casetrends.sources.files import list_dirs
-from casetrends.sources.store import LOAD_COL, STORED_SCHEMA, committed_files
+from casetrends.sources.store import LOAD_COL, committed_files, read_new_loads
 
 _COLUMNS = [SNAPSHOT_COL, STATE_COL, "cohort", DATE_COL, "n_cases", LOAD_COL]
 _SCHEMA = f"{SNAPSHOT_COL} date, {STATE_COL} bigint, cohort string, {DATE_COL} date, n_cases bigint, {LOAD_COL} string"
@@ -30,16 +30,15 @@ def _counted(spark: SparkSession, root: str) -> DataFrame:
 def update_series(spark: SparkSession, root: str) -> int:
     """Counts the rows of committed loads that are not in the series yet; returns the number of these loads."""
     root = root.rstrip("/")
-    ledger = committed_files(spark, root).groupBy(LOAD_COL).agg(F.sum("n_rows").alias("n_rows"))
+    ledger = committed_files(spark, root).groupBy(SNAPSHOT_COL, LOAD_COL).agg(F.sum("n_rows").alias("n_rows"))
     marks = _counted(spark, root).where("cohort is null").select(LOAD_COL, F.col("n_cases").alias("n_then"))
-    new = ledger.join(marks, LOAD_COL, "left").where("n_then is null or n_then <> n_rows").select(LOAD_COL, "n_rows").collect()
+    new = ledger.join(marks, LOAD_COL, "left").where("n_then is null or n_then <> n_rows").select(SNAPSHOT_COL, LOAD_COL, "n_rows").collect()
     if not new:
         return 0
-    counts = spark.createDataFrame([tuple(r) for r in new], f"{LOAD_COL} string, n_cases bigint")
-    counts = counts.select(*[F.col(c) if c in counts.columns else F.lit(None).alias(c) for c in _COLUMNS])
-    if list_dirs(f"{root}/cases"):
-        # The list of loads prunes all other folders before a file is opened.
-        rows = spark.read.schema(STORED_SCHEMA).parquet(f"{root}/cases").where(F.col(LOAD_COL).isin([r[LOAD_COL] for r in new]))
+    counts = spark.createDataFrame([(None, None, None, None, r["n_rows"], r[LOAD_COL]) for r in new], _SCHEMA)
+    filled = [(r[SNAPSHOT_COL], r[LOAD_COL]) for r in new if r["n_rows"]]
+    if filled:
+        rows = read_new_loads(spark, root, filled)
         counts = cohort_series(rows, state=None, by=(SNAPSHOT_COL, LOAD_COL)).select(*_COLUMNS).unionByName(counts)
     (
         counts.repartition(LOAD_COL)

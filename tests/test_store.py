@@ -13,6 +13,7 @@ from casetrends.sources.landed import read_case_lines
 from casetrends.sources.store import (
     committed_loads,
     ingest_lines,
+    read_new_loads,
     read_partitioned,
     read_refusals,
     read_schema_sidecar,
@@ -145,3 +146,32 @@ def test_files_that_cannot_be_read_are_recorded_as_refused(spark, tmp_path):
     unread = read_refusals(spark, root).where("problem = 'damaged'").collect()
     assert {(r["path"], r["snapshot_date"]) for r in unread} == {("l9/210303COVID19MEXICO.csv", dt.date(2021, 3, 3)), ("l9/pack.zip", None)}
     assert len(read_store(spark, root).collect()) == 4
+
+
+def test_a_load_takes_few_jobs(spark, tmp_path):
+    # Each job has a fixed cost, which micro-batches of small files pay again and again.
+    root = str(tmp_path / "store")
+    ingest_lines(lines_frame(spark, _files()), root)
+    later = {f"l9/{name.split('/')[1]}": lines for name, lines in _files().items()}
+    spark.sparkContext.setJobGroup("one-load", "one load")
+    try:
+        ingest_lines(lines_frame(spark, later), root)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-load")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
+    assert 0 < len(jobs) <= 27
+
+
+def test_only_the_folders_asked_for_are_listed(spark, tmp_path):
+    root = str(tmp_path / "store")
+    files = {f"l{k}/21030{k}COVID19MEXICO.csv": csv_lines([case_row(ENTIDAD_UM=9, EDAD=k), case_row(ENTIDAD_UM=15)]) for k in (1, 2)}
+    loads = ingest_lines(lines_frame(spark, files), root).written
+    day = dt.date(2021, 3, 2)
+    one = read_store(spark, root, snapshots=[day], state=9)
+    cases = [name for name in one.inputFiles() if "/cases/" in name]
+    assert cases and all("snapshot_date=2021-03-02/ENTIDAD_UM=9/" in name for name in cases)
+    assert [r["EDAD"] for r in one.collect()] == [2]
+    assert read_store(spark, root, snapshots=[dt.date(2021, 3, 3)], state=9).count() == 0
+    new = read_new_loads(spark, root, loads[:1])
+    assert all(f"load={loads[0][1]}/" in name for name in new.inputFiles()) and new.count() == 2
