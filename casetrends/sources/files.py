@@ -19,6 +19,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -281,7 +283,7 @@ def _write_partition(root: str, encoding: str):
             counts.append(n)
 
         for pdf in batches:
-            for f, line in zip(pdf["file"], pdf["line"]):
+            for f, rows in groupby(zip(pdf["file"], pdf["line"]), itemgetter(0)):
                 if f != cur:
                     finish()
                     cur, n = f, 0
@@ -289,9 +291,9 @@ def _write_partition(root: str, encoding: str):
                     fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                     tmp = f"{final}.{uuid.uuid4().hex}.tmp"
                     out = fs.open_output_stream(tmp)
-                data = line if isinstance(line, (bytes, bytearray)) else str(line).encode(encoding)
-                out.write(data + b"\n")
-                n += 1
+                data = [line if isinstance(line, (bytes, bytearray)) else str(line).encode(encoding) for _, line in rows]
+                out.write(b"\n".join(data) + b"\n")
+                n += len(data)
         finish()
         yield pd.DataFrame({"file": pd.Series(written, dtype=object), "n_lines": pd.Series(counts, dtype="int64")})
 
