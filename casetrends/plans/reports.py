@@ -44,6 +44,9 @@ TREND_SCHEMA = T.StructType(
 )
 
 
+_MARKER_SCHEMA = f"{SNAPSHOT_COL} date, loads array<string>"
+
+
 class NothingLandedError(RuntimeError):
     """No valid case file has been stored, so there is no snapshot to report on."""
 
@@ -63,13 +66,13 @@ def published_loads(spark: SparkSession, report_root: str) -> tuple[dt.date | No
     base = f"{report_root.rstrip('/')}/published"
     if not path_exists(f"{base}/_SUCCESS"):
         return None, []
-    row = spark.read.parquet(base).first()
+    row = spark.read.schema(_MARKER_SCHEMA).parquet(base).first()
     return (row[SNAPSHOT_COL], sorted(row["loads"])) if row is not None else (None, [])
 
 
-def publish_report(spark: SparkSession, store_root: str, report_root: str, state: int = DEFAULT_STATE) -> dt.date:
-    """Writes the trend table and the exports of the newest valid snapshot; returns its date."""
-    newest = newest_valid_snapshot(spark, store_root)
+def publish_report(spark: SparkSession, store_root: str, report_root: str, state: int = DEFAULT_STATE, newest: dt.date | None = None) -> dt.date:
+    """Writes the trend table and the exports of the newest valid snapshot, looked up unless the caller has it; returns its date."""
+    newest = newest or newest_valid_snapshot(spark, store_root)
     if newest is None:
         raise NothingLandedError(f"no valid case file has been stored under {store_root}; nothing to report")
     report_root = report_root.rstrip("/")
@@ -92,7 +95,7 @@ def publish_report(spark: SparkSession, store_root: str, report_root: str, state
     present = spark.createDataFrame([(state, name)], f"{STATE_COL} bigint, state_name string")
     run_writes(write_line_files(export_lines(series, cohort_files(present, sid, COHORTS)), f"{report_root}/exports"))
 
-    marker = spark.createDataFrame([(newest, _loads_of(store_root, newest))], f"{SNAPSHOT_COL} date, loads array<string>")
+    marker = spark.createDataFrame([(newest, _loads_of(store_root, newest))], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").parquet(f"{report_root}/published")
     return newest
 
@@ -122,7 +125,7 @@ def refresh_report(spark: SparkSession, store_root: str, report_root: str, state
         return None
     if published_loads(spark, report_root) == (newest, _loads_of(store_root, newest)):
         return None
-    return publish_report(spark, store_root, report_root, state)
+    return publish_report(spark, store_root, report_root, state, newest)
 
 
 def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
